@@ -102,10 +102,12 @@ def ranked(table: DataFrame, order: list[Column], k: int | None = None) -> DataF
     return out.filter(F.col("rank") <= k) if k is not None else out
 
 
+_TEAM_ORDER = [F.desc("total_events"), *[F.asc(k) for k in TEAM_KEYS[1:]]]
+
+
 def team_ranking(team_metrics: DataFrame) -> DataFrame:
     """Every team row of a match ranked by total events, ties by team, coach, style."""
-    order = [F.desc("total_events"), *[F.asc(k) for k in TEAM_KEYS[1:]]]
-    return ranked(team_metrics, order)
+    return ranked(team_metrics, _TEAM_ORDER)
 
 
 def top_players(player_metrics: DataFrame, k: int = TOP_PLAYERS) -> DataFrame:
@@ -172,6 +174,7 @@ def match_summary(
     player_metrics: DataFrame,
     intensity: DataFrame,
     lineups: DataFrame,
+    team_rows: int | None = None,
 ) -> DataFrame:
     """One nested row per match with metrics or lineups.
 
@@ -180,7 +183,8 @@ def match_summary(
     `highest_intensity_interval` as structs, and the ranked lists
     `team_metrics`, `player_metrics_top10`, `intensity_top10` and
     `lineups_top30` (arrays of structs in rank order). Every list is bounded
-    by the match's own rows or by its k.
+    by the match's own rows or by its k; `team_rows` also bounds the team
+    list, for summaries that pool many matches into one row.
     """
     totals = match_totals(team_metrics).select("match_id", F.struct(F.col("*")).dropFields("match_id").alias("totals"))
     t_lead = team_leaders(team_metrics).groupBy("match_id").pivot("leader", [n for n, _ in TEAM_LEADERS]).agg(F.first("row"))
@@ -189,7 +193,7 @@ def match_summary(
         "match_id", F.struct("team", "minute_interval_start", "minute_interval_end", "events_in_interval").alias("highest_intensity_interval")
     )
     lists = [
-        _sorted_list(team_ranking(team_metrics), "team_metrics"),
+        _sorted_list(ranked(team_metrics, _TEAM_ORDER, team_rows), "team_metrics"),
         _sorted_list(top_players(player_metrics), "player_metrics_top10"),
         _sorted_list(top_intervals(intensity), "intensity_top10"),
         _sorted_list(lineup_sheet(lineups), "lineups_top30"),

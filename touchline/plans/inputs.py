@@ -10,6 +10,7 @@ from touchline.operators.clean import flatten_events, valid_events
 from touchline.operators.enrich import enrich_events
 from touchline.operators.lineups import extract_lineups
 from touchline.operators.metrics import interval_intensity, player_metrics, team_metrics
+from touchline.session import checkpoint_root
 from touchline.sources.feed import decode_records
 
 
@@ -18,24 +19,48 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster when the scan yields fewer splits than task slots.
+
+    A large export stored as one unsplittable row group would otherwise be
+    parsed by a single task. A feed of many files already scans in parallel
+    and is returned unchanged, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 class MatchFeed:
     """The layers of the event topic, built lazily from a folder of tables.
 
     raw (decoded records) -> clean (65 columns) -> valid -> enriched
     (profiles joined) -> team, player and interval metrics; lineups come
     straight from the raw layer. Nothing is computed until a job acts.
+
+    With `reuse=True` the metric and lineup tables are checkpointed to the
+    session's shared checkpoint folder the first time they are used: jobs
+    that read them many times (summaries, context, reports) then scan small
+    stored tables instead of re-deriving them from the topic, and their plans
+    stay short.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, reuse: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.reuse = reuse
+
+    def _stored(self, df: DataFrame) -> DataFrame:
+        if not self.reuse:
+            return df
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
     @cached_property
     def records(self) -> DataFrame:
-        return self.table("feed_records")
+        return spread(self.table("feed_records"))
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -63,16 +88,16 @@ class MatchFeed:
 
     @cached_property
     def team_metrics(self) -> DataFrame:
-        return team_metrics(self.enriched)
+        return self._stored(team_metrics(self.enriched))
 
     @cached_property
     def player_metrics(self) -> DataFrame:
-        return player_metrics(self.enriched)
+        return self._stored(player_metrics(self.enriched))
 
     @cached_property
     def intensity(self) -> DataFrame:
-        return interval_intensity(self.enriched)
+        return self._stored(interval_intensity(self.enriched))
 
     @cached_property
     def lineups(self) -> DataFrame:
-        return extract_lineups(self.raw)
+        return self._stored(extract_lineups(self.raw))

@@ -43,9 +43,12 @@ def decode_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse each record value with the raw event schema and expand it to columns.
 
     `keep` names record columns (such as `partition`, `offset`) to carry along.
+    The struct is expanded by a one-row generator, so filters on event fields
+    stay above the parse: each value is parsed once, in the task that holds
+    it, instead of once per filtered field below an exchange.
     """
-    event = F.from_json(value_text(), RAW_EVENT_DDL).alias("event")
-    return records.select(*keep, event).select(*keep, "event.*")
+    event = F.from_json(value_text(), RAW_EVENT_DDL)
+    return records.select(*keep, F.inline(F.array(event)))
 
 
 def is_json_object(text: Column) -> Column:
