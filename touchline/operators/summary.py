@@ -102,12 +102,13 @@ def ranked(table: DataFrame, order: list[Column], k: int | None = None) -> DataF
     return out.filter(F.col("rank") <= k) if k is not None else out
 
 
-_TEAM_ORDER = [F.desc("total_events"), *[F.asc(k) for k in TEAM_KEYS[1:]]]
+def _team_order() -> list[Column]:
+    return [F.desc("total_events"), *[F.asc(k) for k in TEAM_KEYS[1:]]]
 
 
 def team_ranking(team_metrics: DataFrame) -> DataFrame:
     """Every team row of a match ranked by total events, ties by team, coach, style."""
-    return ranked(team_metrics, _TEAM_ORDER)
+    return ranked(team_metrics, _team_order())
 
 
 def top_players(player_metrics: DataFrame, k: int = TOP_PLAYERS) -> DataFrame:
@@ -193,7 +194,7 @@ def match_summary(
         "match_id", F.struct("team", "minute_interval_start", "minute_interval_end", "events_in_interval").alias("highest_intensity_interval")
     )
     lists = [
-        _sorted_list(ranked(team_metrics, _TEAM_ORDER, team_rows), "team_metrics"),
+        _sorted_list(ranked(team_metrics, _team_order(), team_rows), "team_metrics"),
         _sorted_list(top_players(player_metrics), "player_metrics_top10"),
         _sorted_list(top_intervals(intensity), "intensity_top10"),
         _sorted_list(lineup_sheet(lineups), "lineups_top30"),
