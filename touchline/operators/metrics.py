@@ -171,3 +171,100 @@ def approx_event_value_quantiles(valid: DataFrame, accuracy: int = 10_000) -> Da
         F.count("*").alias("events"),
         F.percentile_approx("event_value", [0.5, 0.9], accuracy).alias("q"),
     ).select("event_type", "events", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+# Grain of the shared pre-aggregation: every key of the three snapshot tables.
+ROLLUP_KEYS = [
+    "match_id", "team", "coach", "tactical_style", "player", "position", "position_group", "player_profile",
+    "minute_interval_start",
+]
+_ROLLUP_FLAGS = [
+    "is_pass", "is_successful_pass", "is_shot", "is_goal", "is_foul_committed", "is_foul_won", "is_ball_recovery",
+    "is_pressure", "is_interception", "is_clearance", "is_carry", "is_dribble", "is_successful_dribble",
+    "is_final_third_event", "is_attacking_third_entry", "is_shot_assist", "is_goal_assist",
+]
+
+
+def event_rollup(enriched: DataFrame, width: int = INTERVAL_WIDTH) -> DataFrame:
+    """One pass over enriched events at the finest grain of all three snapshot tables.
+
+    Counts, flag sums and exact decimal sums add up exactly, so the team,
+    player and interval tables can all be rolled up from this one small
+    table instead of three passes over the events.
+    """
+    zero = F.lit(0).cast("decimal(24,12)")
+    return (
+        enriched.withColumn("minute_interval_start", interval_start(F.col("minute"), width))
+        .groupBy(*ROLLUP_KEYS)
+        .agg(
+            F.count("*").alias("n"),
+            *[F.sum(f).cast("bigint").alias(f) for f in _ROLLUP_FLAGS],
+            F.sum(F.coalesce(exact(F.col("shot_xg")), zero)).alias("xg"),
+            F.sum(exact(F.col("event_value"))).alias("value"),
+            F.sum(F.coalesce(exact(F.col("obv_total_net")), zero)).alias("obv"),
+            F.sum(exact(F.col("x"))).alias("x_sum"),
+            F.count("x").alias("x_n"),
+        )
+    )
+
+
+def _mean(total: str, count: str, places: int):
+    return F.when(F.sum(count) > 0, round_exact(F.sum(total) / F.sum(count).cast("decimal(20,0)"), places))
+
+
+def team_metrics_from_rollup(rollup: DataFrame) -> DataFrame:
+    """`team_metrics` rolled up from `event_rollup`."""
+    s = _flag_sum
+    agg = rollup.groupBy(*TEAM_KEYS).agg(
+        F.sum("n").cast("bigint").alias("total_events"),
+        s("is_pass", "passes"), s("is_successful_pass", "successful_passes"), s("is_shot", "shots"),
+        s("is_goal", "goals"), round_exact(F.sum("xg"), 3).alias("xg_total"),
+        s("is_foul_committed", "fouls_committed"), s("is_foul_won", "fouls_won"),
+        s("is_ball_recovery", "ball_recoveries"), s("is_pressure", "pressures"),
+        s("is_interception", "interceptions"), s("is_clearance", "clearances"), s("is_carry", "carries"),
+        s("is_dribble", "dribbles"), s("is_successful_dribble", "successful_dribbles"),
+        s("is_final_third_event", "final_third_events"), s("is_attacking_third_entry", "attacking_third_entries"),
+        _mean("x_sum", "x_n", 2).alias("avg_event_x"),
+        round_exact(F.sum("value"), 3).alias("event_value_total"),
+        round_exact(F.sum("obv"), 3).alias("obv_total_net"),
+    )
+    return agg.withColumn("pass_success_rate", percent(F.col("successful_passes"), F.col("passes")))
+
+
+def player_metrics_from_rollup(rollup: DataFrame) -> DataFrame:
+    """`player_metrics` rolled up from `event_rollup` (events without a player are dropped)."""
+    s = _flag_sum
+    agg = (
+        rollup.filter(F.col("player").isNotNull())
+        .groupBy(*PLAYER_KEYS)
+        .agg(
+            F.sum("n").cast("bigint").alias("participation_total"),
+            s("is_pass", "passes"), s("is_successful_pass", "successful_passes"), s("is_shot", "shots"),
+            s("is_goal", "goals"), round_exact(F.sum("xg"), 3).alias("xg_total"),
+            s("is_shot_assist", "shot_assists"), s("is_goal_assist", "goal_assists"),
+            s("is_ball_recovery", "ball_recoveries"), s("is_pressure", "pressures"),
+            s("is_interception", "interceptions"), s("is_clearance", "clearances"),
+            s("is_successful_dribble", "successful_dribbles"), s("is_foul_committed", "fouls_committed"),
+            s("is_foul_won", "fouls_won"),
+            _mean("x_sum", "x_n", 2).alias("avg_event_x"),
+            round_exact(F.sum("value"), 3).alias("game_contribution"),
+            round_exact(F.sum("obv"), 3).alias("obv_total_net"),
+        )
+    )
+    return agg.withColumn("pass_success_rate", percent(F.col("successful_passes"), F.col("passes")))
+
+
+def interval_intensity_from_rollup(rollup: DataFrame, width: int = INTERVAL_WIDTH) -> DataFrame:
+    """`interval_intensity` rolled up from `event_rollup`."""
+    s = _flag_sum
+    return (
+        rollup.groupBy("match_id", "team", "minute_interval_start")
+        .agg(
+            F.sum("n").cast("bigint").alias("events_in_interval"),
+            s("is_pass", "passes_in_interval"), s("is_shot", "shots_in_interval"), s("is_goal", "goals_in_interval"),
+            s("is_ball_recovery", "recoveries_in_interval"), s("is_pressure", "pressures_in_interval"),
+            round_exact(F.sum("xg"), 3).alias("xg_in_interval"),
+            round_exact(F.sum("value"), 3).alias("interval_value"),
+        )
+        .withColumn("minute_interval_end", F.col("minute_interval_start") + F.lit(width).cast("bigint"))
+    )

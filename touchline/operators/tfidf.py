@@ -101,10 +101,13 @@ def index_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def checkpointed(index: TfidfIndex) -> TfidfIndex:
-    """The index with its three tables checkpointed, for jobs that read them several times."""
+def checkpointed(index: TfidfIndex, chunks_stored: bool = False) -> TfidfIndex:
+    """The index with its tables checkpointed, for jobs that read them several times.
+
+    `chunks_stored` says the chunk table is already a stored table.
+    """
     return TfidfIndex(
-        index.chunks.checkpoint(eager=True),
+        index.chunks if chunks_stored else index.chunks.checkpoint(eager=True),
         index.vocabulary.checkpoint(eager=True),
         index.postings.checkpoint(eager=True),
     )

@@ -51,8 +51,7 @@ class MatchContext:
 
     @cached_property
     def alias_sets(self) -> DataFrame:
-        teams = self.feed.valid.select("team").unionByName(self.team_order.select("team"))
-        return C.team_alias_sets(teams, self.aliases).checkpoint(eager=True)
+        return C.team_alias_sets(self.team_order.select("team"), self.aliases).checkpoint(eager=True)
 
     @cached_property
     def match_aliases(self) -> DataFrame:
@@ -66,7 +65,7 @@ class MatchContext:
     def hits(self) -> DataFrame:
         """Top chunks of every context query; each distinct query text is scored once."""
         texts = self.queries.select(F.col("query").alias("query_id"), "query", "k").distinct()
-        index = tfidf.checkpointed(tfidf.build_index(self.chunks))
+        index = tfidf.checkpointed(tfidf.build_index(self.chunks), chunks_stored=True)
         found = tfidf.retrieve(texts, index, key="query_id", text="query", k="k")
         return (
             self.queries.join(found, self.queries["query"] == found["query_id"])

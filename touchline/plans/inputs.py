@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators.clean import flatten_events, valid_events
 from touchline.operators.enrich import enrich_events
 from touchline.operators.lineups import extract_lineups
-from touchline.operators.metrics import interval_intensity, player_metrics, team_metrics
+from touchline.operators.metrics import (
+    event_rollup,
+    interval_intensity,
+    interval_intensity_from_rollup,
+    player_metrics,
+    player_metrics_from_rollup,
+    team_metrics,
+    team_metrics_from_rollup,
+)
 from touchline.session import checkpoint_root
 from touchline.sources.feed import decode_records
 
@@ -37,11 +45,11 @@ class MatchFeed:
     (profiles joined) -> team, player and interval metrics; lineups come
     straight from the raw layer. Nothing is computed until a job acts.
 
-    With `reuse=True` the metric and lineup tables are checkpointed to the
-    session's shared checkpoint folder the first time they are used: jobs
-    that read them many times (summaries, context, reports) then scan small
-    stored tables instead of re-deriving them from the topic, and their plans
-    stay short.
+    With `reuse=True` the events are pre-aggregated once at the grain of all
+    three metric tables and that table, like the lineups, is checkpointed to
+    the session's shared checkpoint folder: jobs that read the metrics many
+    times (summaries, context, reports) then roll up a small stored table
+    instead of re-deriving it from the topic, and their plans stay short.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, reuse: bool = False):
@@ -86,17 +94,28 @@ class MatchFeed:
     def enriched(self) -> DataFrame:
         return enrich_events(self.valid, self.teams, self.players)
 
+    @cached_property
+    def rollup(self) -> DataFrame:
+        """Pre-aggregated events at the grain of all three metric tables, stored once."""
+        return self._stored(event_rollup(self.enriched))
+
     @cached_property
     def team_metrics(self) -> DataFrame:
-        return self._stored(team_metrics(self.enriched))
+        if self.reuse:
+            return team_metrics_from_rollup(self.rollup)
+        return team_metrics(self.enriched)
 
     @cached_property
     def player_metrics(self) -> DataFrame:
-        return self._stored(player_metrics(self.enriched))
+        if self.reuse:
+            return player_metrics_from_rollup(self.rollup)
+        return player_metrics(self.enriched)
 
     @cached_property
     def intensity(self) -> DataFrame:
-        return self._stored(interval_intensity(self.enriched))
+        if self.reuse:
+            return interval_intensity_from_rollup(self.rollup)
+        return interval_intensity(self.enriched)
 
     @cached_property
     def lineups(self) -> DataFrame:
