@@ -53,3 +53,15 @@ def test_quarantine_and_valid_split_the_feed(spark, data_dir):
     tables = str(Path(data_dir) / "sf0.01")
     total = spark.read.parquet(f"{tables}/feed_records.parquet").count()
     assert events.valid_events(spark, tables).count() + events.quarantine_feed_records(spark, tables).count() == total
+
+
+@pytest.mark.parametrize("name,job", [("valid_events", events.valid_events), ("event_flags", events.event_flags)])
+def test_event_rows_match_sql(spark, data_dir, name, job):
+    tables = str(Path(data_dir) / "sf0.01")
+    expected = duck(tables).execute((SQL / f"{name}.sql").read_text()).fetchdf()
+    got = job(spark, tables).toPandas()[list(expected.columns)]
+    cols = list(expected.columns)
+    e = expected.astype(str).sort_values(cols).reset_index(drop=True)
+    g = got.astype(str).sort_values(cols).reset_index(drop=True)
+    assert len(e) == len(g)
+    assert (e == g).all().all()
