@@ -1,4 +1,4 @@
-"""Team metrics and validation compared with the reference SQL run by DuckDB."""
+"""Team metrics and validation compared with independent SQL statements run by DuckDB."""
 
 from pathlib import Path
 
