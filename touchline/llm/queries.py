@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, packing, vector_search, web_archive
+from touchline.llm import bpe, packing, toxicity, vector_search, web_archive
 from touchline.llm.staging import stage_folder, stage_table
 
 
@@ -49,3 +49,21 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector id."""
     vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
     return vector_search.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a labelled row is kept from learning, to measure scores on."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels that are not held out."""
+    docs, labels = (spark.read.parquet(f"{tables_dir}/{t}.parquet") for t in ("documents", "labels"))
+    lexicon = toxicity.learn_lexicon(docs, labels.where(~held_out(F.col("doc_id"))))
+    scores = toxicity.score_documents(docs, lexicon)
+    return scores.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
