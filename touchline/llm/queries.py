@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, packing, toxicity, vector_search, web_archive
+from touchline.llm import bpe, near_duplicates, packing, toxicity, vector_search, web_archive
 from touchline.llm.staging import stage_folder, stage_table
 
 
@@ -67,3 +67,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are near copies of each other, and which one of each group stays."""
+    return near_duplicates.near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"))
