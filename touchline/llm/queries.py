@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, near_duplicates, packing, toxicity, vector_search, web_archive
+from touchline.llm import bpe, fingerprints, near_duplicates, packing, sharding, toxicity, vector_search, web_archive
 from touchline.llm.staging import stage_folder, stage_table
 
 
@@ -72,3 +72,62 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies of each other, and which one of each group stays."""
     return near_duplicates.near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+SHARDS = 40
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 40 shards of near-equal bytes, alike in language and length."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    dimensions = [F.pmod(F.xxhash64("lang"), F.lit(1_000)), F.log1p(F.length("text")), F.crc32(F.col("text").cast("binary"))]
+    shards = sharding.shard_documents(docs, SHARDS, dimensions)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+#: Ids put in order together when neighbouring documents are looked up.
+ORDERED_IDS = 500_000
+
+
+def next_documents(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_chars, next_id) in falling order of ids; the first follows the last. Ids are ordered range by range."""
+    ids = stage_table(docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars")), "document-ids")
+    count, first = ids.agg(F.count("*"), F.max("doc_id")).head()
+    ranges = max(1, -(-count // ORDERED_IDS))
+    cuts = ids.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [1.0], 10_000)).head()[0] or []
+    place = sum(((F.col("doc_id") > c).cast("int") for c in cuts), F.lit(0)) if ranges > 1 else F.lit(0)
+    ids = ids.withColumn("range", place)
+    tops = ids.groupBy("range").agg(F.max("doc_id").alias("top"))
+    below = tops.select((F.col("range")).alias("range"), F.lag("top").over(Window.partitionBy(F.lit(0)).orderBy("range")).alias("below"))
+    inner = F.lead("doc_id").over(Window.partitionBy("range").orderBy(F.desc("doc_id")))
+    found = ids.withColumn("inner", inner).join(F.broadcast(below), "range")
+    return found.select("doc_id", "n_chars", F.coalesce("inner", "below", F.lit(first)).alias("next_id"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every text and of an edited text whose last third comes from the next document, and how alike they are."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    following = stage_table(next_documents(docs), "next-documents")
+    third = F.floor(F.col("n_chars") / 3).cast("int")
+    heads = following.join(docs.withColumnRenamed("doc_id", "next_id"), "next_id").select(
+        "doc_id", "n_chars", third.alias("third"), F.substring(F.col("text"), F.lit(1), third).alias("head")
+    )
+    kept = F.substring(F.col("text"), F.lit(1), (F.col("n_chars") - F.col("third")).cast("int"))
+    both = docs.join(heads, "doc_id").select("doc_id", "n_chars", "text", F.concat(kept, "head").alias("edited"))
+    versions = both.select("doc_id", F.explode(F.map_from_arrays(F.array(F.lit(0), F.lit(1)), F.array("text", "edited"))).alias("edited", "text"))
+    prints = fingerprints.fingerprints(versions, ["doc_id", "edited"]).groupBy("doc_id").agg(
+        F.max(F.when(F.col("edited") == 0, F.col("fingerprint"))).alias("fingerprint"),
+        F.max(F.when(F.col("edited") == 1, F.col("fingerprint"))).alias("edited_fingerprint"),
+    )
+    prints = stage_table(prints, "fingerprints")
+    digests = both.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
+    of_next = following.select("doc_id", "next_id").join(prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("following")), "next_id")
+    return digests.join(prints, "doc_id").join(of_next, "doc_id").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        "fingerprint",
+        "edited_fingerprint",
+        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("following")).alias("near_next"),
+    )
