@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, fingerprints, near_duplicates, packing, sharding, toxicity, vector_search, web_archive
+from touchline.llm import bpe, fingerprints, html_extraction, line_dedup, near_duplicates, packing, sharding, toxicity, vector_search, web_archive
 from touchline.llm.staging import stage_folder, stage_table
 
 
@@ -131,3 +131,14 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         fingerprints.likeness(F.col("fingerprint"), F.col("following")).alias("near_next"),
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    texts = html_extraction.extract_text(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the passages of 50 words or more that an earlier document has."""
+    return line_dedup.remove_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -210,3 +210,15 @@ def score_documents(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", t
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     return source.mapInArrow(run, f"id {kind}, toxicity double").withColumnRenamed("id", id_col)
+
+
+def keep_clean(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", limit: float = 0.5) -> DataFrame:
+    """The documents, all columns, that score below `limit`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grammar = Grammar(lexicon)
+        for batch in batches:
+            hit = pc.fill_null(pc.match_substring_regex(batch[text_col], grammar.hint), False).to_pylist()
+            yield batch.filter(pa.array([not h or grammar.score(t.as_py()) < limit for t, h in zip(batch[text_col], hit, strict=True)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
