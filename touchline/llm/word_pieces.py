@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; one longer text is still handled whole.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 16 << 20
 #: A full stop or comma between a letter and a blank is a word of its own to the tokenizer.
 MARK = r"(\pL)([.,]) "
 
@@ -33,7 +33,7 @@ class WordCache:
     `limit` words bound the memory; a word in use moves to the young one.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 600_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 250_000) -> None:
         self.encode, self.limit = encode, limit
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
