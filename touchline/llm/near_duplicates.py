@@ -181,12 +181,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = stage_table(document_signatures(docs), "signatures")
     classes = signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("id").alias("first"))
-    members = stage_table(signed.select("id", "n_shingles", "digest").join(classes, "digest", "left").select("id", "n_shingles", "first"), "classes")
+    members = stage_table(signed.select("id", "n_shingles", "digest").join(classes.hint("merge"), "digest", "left").select("id", "n_shingles", "first"), "classes")
 
     single = members.where("id = first").select("id")
-    bands = signed.join(single, "id", "left_semi").select("id", F.explode("bands").alias("band"))
+    bands = signed.join(single.hint("merge"), "id", "left_semi").select("id", F.explode("bands").alias("band"))
     least = bands.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").select("band", "b")
-    clusters = connected_components(bands.join(least, "band").select(F.col("id").alias("a"), "b"))
+    clusters = connected_components(bands.join(least.hint("merge"), "band").select(F.col("id").alias("a"), "b"))
     counts = clusters.groupBy("component").agg(F.count("*").alias("n"))
     blocks = F.ceil(F.col("n") / BLOCK_DOCS).cast("long")
     clusters = clusters.join(counts, "component").select(
@@ -200,7 +200,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 yield part.append_column("shingles", pa.array([s.tobytes() for s in sets], pa.binary()))
 
     cluster_ddl = "id long, component long, blocks long, block long"
-    sets = stage_table(docs.join(clusters, "id").select("id", "component", "blocks", "block", "text").mapInArrow(with_sets, f"{cluster_ddl}, shingles binary"), "shingle-sets")
+    # Merge joins: which documents have near copies is a table that grows with the input, never one to broadcast.
+    clustered = docs.join(clusters.hint("merge"), "id").select("id", "component", "blocks", "block", "text")
+    sets = stage_table(clustered.mapInArrow(with_sets, f"{cluster_ddl}, shingles binary"), "shingle-sets")
 
     def search(table: pa.Table) -> pa.Table:
         rows = dict(zip(table["id"].to_pylist(), table["shingles"].to_pylist(), strict=True))
@@ -223,7 +225,8 @@ def _links_of_large_clusters(sets: DataFrame, search) -> DataFrame:
 
     The center is the document linked to the most others of the first block.
     After each block has been searched with the center in it, the documents
-    that do not hang on it meet every block, so that no pair is missed.
+    that do not hang on it meet every block, so that no pair is missed. A cluster
+    whose first block is empty has no center, and all its documents meet.
     """
 
     def center(table: pa.Table) -> pa.Table:
@@ -240,7 +243,7 @@ def _links_of_large_clusters(sets: DataFrame, search) -> DataFrame:
     hung = connected_components(found).withColumnRenamed("node", "id").withColumnRenamed("component", "part")
     parts = sets.select("id", "component").join(hung, "id", "left").withColumn("part", F.coalesce("part", "id"))
     main = centers.select("id", "component").join(hung, "id", "left").select("component", F.coalesce("part", "id").alias("main"))
-    apart = parts.join(main, "component").where("part <> main").select("id")
+    apart = parts.join(main, "component", "left").where("main is null or part <> main").select("id")
     rest = sets.join(apart, "id", "left_semi")
     n = rest.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("long").alias("groups"))
     rest = rest.join(n, "component").withColumn("own", F.pmod(F.xxhash64("id", F.lit(1)), F.col("groups")))
