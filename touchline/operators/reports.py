@@ -240,4 +240,4 @@ def render_html(body: Column, generated_at: Column) -> Column:
 
 def utc_stamp(ts: Column) -> Column:
     """A UTC timestamp as `yyyy-MM-dd HH:mm:ss`."""
-    return F.date_format(F.to_utc_timestamp(ts, "UTC"), "yyyy-MM-dd HH:mm:ss")
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")

@@ -19,7 +19,7 @@ from touchline.plans.inputs import MatchFeed
 from touchline.schemas import CLEAN_COLUMNS, FLAG_COLUMNS, LINEUP_COLUMNS, LINEUP_DDL, PROFILE_COLUMNS
 from touchline.session import work_dir
 from touchline.sources.feed import decode_records, is_json_object
-from touchline.sources.stores import write_table
+from touchline.sources.stores import restore_keys, write_table
 
 VALID_COLUMNS = [
     "event_id", "match_id", "event_index", "period", "minute", "second", "event_type",
@@ -49,7 +49,7 @@ def enriched_events(spark: SparkSession, tables_dir: str, output: str | None = N
     path = output or work_dir(spark, "enriched_events")
     write_table(feed.enriched.select(*CLEAN_COLUMNS, *PROFILE_COLUMNS), path, ["match_id", "team"])
     stored = spark.read.schema(feed.enriched.select(*CLEAN_COLUMNS, *PROFILE_COLUMNS).schema).parquet(path)
-    return stored.select("event_id", "match_id", "team", "player", "event_type", *PROFILE_COLUMNS)
+    return restore_keys(stored).select("event_id", "match_id", "team", "player", "event_type", *PROFILE_COLUMNS)
 
 
 def match_lineups(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from touchline.operators import summary as S
 from touchline.operators.questions import answer_questions
+from touchline.operators.metrics import interval_intensity_from_rollup, player_metrics_from_rollup, team_metrics_from_rollup
 from touchline.plans.inputs import MatchFeed
 from touchline.schemas import TEAM_METRICS_COLUMNS, TEAM_METRICS_DDL
 from touchline.session import work_dir
 from touchline.sources.stores import coerce_stored, read_stored, write_table
 
-# Team rows listed in a summary that pools every match into one scope.
-POOLED_TEAM_ROWS = 10
-
 
 def match_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match-level totals summed over the team rows."""
@@ -101,21 +99,18 @@ def compact_match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.compact_summary(summaries(MatchFeed(spark, tables_dir, reuse=True)))
 
 
-def _pooled(table: DataFrame) -> DataFrame:
-    return table.withColumn("match_id", F.lit("all matches"))
+def pooled_summary(feed: MatchFeed) -> DataFrame:
+    """One summary over all matches, with one team row for each club."""
+    rollup, lineups = (t.withColumn("match_id", F.lit("all matches")) for t in (feed.rollup, feed.lineups))
+    return S.match_summary(
+        team_metrics_from_rollup(rollup), player_metrics_from_rollup(rollup), interval_intensity_from_rollup(rollup), lineups
+    )
 
 
 def answer_metric_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every metric question from its match's summary; a null match id pools all matches."""
     feed = MatchFeed(spark, tables_dir, reuse=True)
-    pooled = S.match_summary(
-        _pooled(feed.team_metrics),
-        _pooled(feed.player_metrics),
-        _pooled(feed.intensity),
-        _pooled(feed.lineups),
-        team_rows=POOLED_TEAM_ROWS,
-    )
-    return answer_questions(feed.table("metric_questions"), summaries(feed), pooled)
+    return answer_questions(feed.table("metric_questions"), summaries(feed), pooled_summary(feed))
 
 
 def reload_match_metrics(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ table by key.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,9 +115,13 @@ class LiveConsumer:
     checkpoints: dict[str, str] = field(default_factory=dict)
 
     def await_any(self, timeout: float | None = None) -> None:
-        """Return control when any output stops or fails."""
-        spark = next(iter(self.queries.values())).sparkSession
-        spark.streams.awaitAnyTermination(timeout)
+        """Return control when any of these outputs stops; a failed one raises its error."""
+        end = None if timeout is None else time.monotonic() + timeout
+        while all(q.isActive for q in self.queries.values()) and (end is None or time.monotonic() < end):
+            time.sleep(0.2)
+        for q in self.queries.values():
+            if not q.isActive:
+                q.awaitTermination()
 
     def await_all(self) -> None:
         for q in self.queries.values():

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.plans.inputs import read_table
+from touchline.plans.inputs import MatchFeed, read_table
 from touchline.schemas import (
     CLEAN_COLUMNS,
     INTERVAL_DDL,
@@ -22,7 +22,7 @@ from touchline.schemas import (
 )
 from touchline.session import work_dir
 from touchline.sources.feed import read_event_stream
-from touchline.sources.stores import read_stored
+from touchline.sources.stores import read_stored, restore_keys
 from touchline.streaming import consumer
 
 SNAPSHOT_SCHEMAS = {
@@ -50,14 +50,16 @@ def run_live_consumer(spark: SparkSession, tables_dir: str) -> tuple[consumer.Li
     return live, base
 
 
-def _stored_enriched(spark: SparkSession, live: consumer.LiveConsumer) -> DataFrame:
-    return spark.read.parquet(live.paths["enriched_events"])
+def _stored_enriched(spark: SparkSession, tables_dir: str, live: consumer.LiveConsumer) -> DataFrame:
+    """The appended events, read with their own schema so that match ids stay text."""
+    schema = MatchFeed(spark, tables_dir).enriched.select(*CLEAN_COLUMNS, *PROFILE_COLUMNS).schema
+    return restore_keys(spark.read.schema(schema).parquet(live.paths["enriched_events"]))
 
 
 def stream_enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched events appended by the live consumer."""
     live, _ = run_live_consumer(spark, tables_dir)
-    stored = _stored_enriched(spark, live)
+    stored = _stored_enriched(spark, tables_dir, live)
     return stored.select(
         "event_id", "match_id", "team", "player", "event_type", "minute", *PROFILE_COLUMNS
     )
