@@ -85,23 +85,17 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
-#: Ids put in order together when neighbouring documents are looked up.
-ORDERED_IDS = 500_000
-
-
 def next_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_chars, next_id) in falling order of ids; the first follows the last. Ids are ordered range by range."""
-    ids = stage_table(docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars")), "document-ids")
-    count, first = ids.agg(F.count("*"), F.max("doc_id")).head()
-    ranges = max(1, -(-count // ORDERED_IDS))
-    cuts = ids.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [1.0], 10_000)).head()[0] or []
-    place = sum(((F.col("doc_id") > c).cast("int") for c in cuts), F.lit(0)) if ranges > 1 else F.lit(0)
-    ids = ids.withColumn("range", place)
+    ids = docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"))
+    ids = stage_table(ids.repartitionByRange("doc_id").withColumn("range", F.spark_partition_id()), "document-ids")
+    # One row for each range: the largest id below it, or for the lowest range the largest of all.
     tops = ids.groupBy("range").agg(F.max("doc_id").alias("top"))
-    below = tops.select((F.col("range")).alias("range"), F.lag("top").over(Window.partitionBy(F.lit(0)).orderBy("range")).alias("below"))
+    ordered = Window.partitionBy(F.lit(0)).orderBy("range")
+    below = tops.select("range", F.coalesce(F.lag("top").over(ordered), F.max("top").over(Window.partitionBy(F.lit(0)))).alias("below"))
     inner = F.lead("doc_id").over(Window.partitionBy("range").orderBy(F.desc("doc_id")))
-    found = ids.withColumn("inner", inner).join(F.broadcast(below), "range")
-    return found.select("doc_id", "n_chars", F.coalesce("inner", "below", F.lit(first)).alias("next_id"))
+    found = ids.withColumn("inner", inner).join(below, "range")
+    return found.select("doc_id", "n_chars", F.coalesce("inner", "below").alias("next_id"))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,22 +104,24 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     following = stage_table(next_documents(docs), "next-documents")
     third = F.floor(F.col("n_chars") / 3).cast("int")
     heads = following.join(docs.withColumnRenamed("doc_id", "next_id"), "next_id").select(
-        "doc_id", "n_chars", third.alias("third"), F.substring(F.col("text"), F.lit(1), third).alias("head")
+        "doc_id", "n_chars", "next_id", third.alias("third"), F.substring(F.col("text"), F.lit(1), third).alias("head")
     )
     kept = F.substring(F.col("text"), F.lit(1), (F.col("n_chars") - F.col("third")).cast("int"))
-    both = docs.join(heads, "doc_id").select("doc_id", "n_chars", "text", F.concat(kept, "head").alias("edited"))
-    versions = both.select("doc_id", F.explode(F.map_from_arrays(F.array(F.lit(0), F.lit(1)), F.array("text", "edited"))).alias("edited", "text"))
-    prints = fingerprints.fingerprints(versions, ["doc_id", "edited"]).groupBy("doc_id").agg(
+    both = docs.join(heads, "doc_id").select("doc_id", "n_chars", "next_id", "text", F.concat(kept, "head").alias("edited_text"))
+    # What the result needs of the texts rides along as keys, so that they are shuffled once.
+    digest = F.unhex(F.sha2(F.col("edited_text").cast("binary"), 256))
+    keys = ["doc_id", "n_chars", "next_id", "edited_sha256"]
+    versions = both.withColumn("edited_sha256", digest).select(*keys, F.posexplode(F.array("text", "edited_text")).alias("edited", "text"))
+    prints = fingerprints.fingerprints(versions, [*keys, "edited"]).groupBy(*keys).agg(
         F.max(F.when(F.col("edited") == 0, F.col("fingerprint"))).alias("fingerprint"),
         F.max(F.when(F.col("edited") == 1, F.col("fingerprint"))).alias("edited_fingerprint"),
     )
     prints = stage_table(prints, "fingerprints")
-    digests = both.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
-    of_next = following.select("doc_id", "next_id").join(prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("following")), "next_id")
-    return digests.join(prints, "doc_id").join(of_next, "doc_id").select(
+    of_next = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("following"))
+    return prints.join(of_next, "next_id").select(
         "doc_id",
         "n_chars",
-        "edited_sha256",
+        F.lower(F.hex("edited_sha256")).alias("edited_sha256"),
         "fingerprint",
         "edited_fingerprint",
         fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
