@@ -1,29 +0,0 @@
-"""Column-level helpers: pure expressions that stay inside Spark's code generation."""
-
-from touchline.functions.events import event_value, flag, pitch_zone
-from touchline.functions.numeric import exact, exact_avg, exact_sum, percent, round_exact
-from touchline.functions.text import (
-    contains_phrase,
-    normalize_text,
-    split_lines,
-    squash_whitespace,
-    strip_whitespace,
-    title_from_stem,
-)
-
-__all__ = [
-    "contains_phrase",
-    "event_value",
-    "exact",
-    "exact_avg",
-    "exact_sum",
-    "flag",
-    "normalize_text",
-    "percent",
-    "pitch_zone",
-    "round_exact",
-    "split_lines",
-    "squash_whitespace",
-    "strip_whitespace",
-    "title_from_stem",
-]

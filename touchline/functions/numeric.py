@@ -12,14 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Per-row precision: 12 integer and 12 fractional digits covers coordinates,
-# xG and OBV values; sums widen to decimal(34, 12).
-EXACT_TYPE = "decimal(24,12)"
+# Per-row precision: 16 integer and 12 fractional digits; sums widen to decimal(38, 12).
+EXACT_TYPE = "decimal(28,12)"
 
 
 def exact(c: Column) -> Column:
-    """The exact decimal value of a double column."""
-    return c.cast(EXACT_TYPE)
+    """The exact decimal value of a double column; null from 1e16 on, so that one absurd value can't stop a job."""
+    return c.try_cast(EXACT_TYPE)
 
 
 def round_exact(c: Column, places: int) -> Column:

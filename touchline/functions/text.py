@@ -56,3 +56,14 @@ def contains_phrase(text: Column, phrase: Column) -> Column:
 def title_from_stem(stem: Column) -> Column:
     """A display title from a file stem: underscores as spaces, each word capitalised."""
     return F.initcap(F.regexp_replace(F.coalesce(stem, F.lit("")), "_", " "))
+
+
+def is_json_value(text: Column) -> Column:
+    """True when the text is exactly one JSON value; false for null.
+
+    The parser stops behind the first value, so the text is read inside an
+    array and inside an object: what follows a value breaks one of the two.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return in_array.isNotNull() & in_object.isNotNull()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.numeric import exact, exact_avg, exact_sum, percent, round_exact
+from touchline.functions.numeric import EXACT_TYPE, exact, exact_avg, exact_sum, percent, round_exact
 from touchline.schemas import INTERVAL_KEYS, PLAYER_KEYS, TEAM_KEYS
 
 INTERVAL_WIDTH = 5
@@ -192,7 +192,7 @@ def event_rollup(enriched: DataFrame, width: int = INTERVAL_WIDTH) -> DataFrame:
     player and interval tables can all be rolled up from this one small
     table instead of three passes over the events.
     """
-    zero = F.lit(0).cast("decimal(24,12)")
+    zero = F.lit(0).cast(EXACT_TYPE)
     return (
         enriched.withColumn("minute_interval_start", interval_start(F.col("minute"), width))
         .groupBy(*ROLLUP_KEYS)

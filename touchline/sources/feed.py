@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.text import is_json_value
 from touchline.schemas import FEED_RECORD_DDL, RAW_EVENT_DDL
 
 UNKNOWN_MATCH_KEY = "unknown_match"
@@ -47,14 +48,13 @@ def decode_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     stay above the parse: each value is parsed once, in the task that holds
     it, instead of once per filtered field below an exchange.
     """
-    event = F.from_json(value_text(), RAW_EVENT_DDL)
+    event = F.from_json(F.when(is_json_object(value_text()), value_text()), RAW_EVENT_DDL)
     return records.select(*keep, F.inline(F.array(event)))
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is exactly one JSON object."""
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(single & F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text is exactly one JSON object, without repeated keys."""
+    return F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")) & is_json_value(text)
 
 
 def encode_records(events: DataFrame, match_id: str = "match_id") -> DataFrame:

@@ -17,6 +17,7 @@ table by key.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,8 +142,9 @@ def start_live_consumer(
     trigger: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
     shuffle_partitions: int | None = None,
+    outputs: Sequence[str] = OUTPUTS,
 ) -> LiveConsumer:
-    """Start the five outputs over a record stream.
+    """Start the five outputs, or those named, over a record stream.
 
     `out` receives one table per output and `checkpoints` one checkpoint
     folder per output. The shuffle partition count is frozen into a
@@ -161,6 +163,8 @@ def start_live_consumer(
 
     queries: dict[str, StreamingQuery] = {}
     for name, frame in (("enriched_events", enriched), ("lineups", stream_lineups(records))):
+        if name not in outputs:
+            continue
         writer = (
             frame.writeStream.format("parquet")
             .outputMode("append")
@@ -171,6 +175,8 @@ def start_live_consumer(
         )
         queries[name] = triggered(writer).start()
     for name, frame in stream_metrics(enriched).items():
+        if name not in outputs:
+            continue
         writer = (
             frame.writeStream.outputMode("complete")
             .foreachBatch(snapshot_writer(paths[name]))

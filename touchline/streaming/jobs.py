@@ -7,6 +7,8 @@ stops, and the stored tables are read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,13 +40,15 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def run_live_consumer(spark: SparkSession, tables_dir: str) -> tuple[consumer.LiveConsumer, DataFrame]:
-    """Drain the exported topic through all five outputs; returns the consumer and the enriched stream schema."""
+def run_live_consumer(
+    spark: SparkSession, tables_dir: str, outputs: Sequence[str] = consumer.OUTPUTS
+) -> tuple[consumer.LiveConsumer, str]:
+    """Drain the exported topic through the named outputs; returns the consumer and its folder."""
     base = work_dir(spark, "live")
     teams = read_table(spark, tables_dir, "team_profiles")
     players = read_table(spark, tables_dir, "player_profiles")
     live = consumer.start_live_consumer(
-        _records(spark, tables_dir), teams, players, f"{base}/out", f"{base}/checkpoints", available_now=True
+        _records(spark, tables_dir), teams, players, f"{base}/out", f"{base}/checkpoints", available_now=True, outputs=outputs
     )
     live.await_all()
     return live, base
@@ -58,7 +62,7 @@ def _stored_enriched(spark: SparkSession, tables_dir: str, live: consumer.LiveCo
 
 def stream_enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched events appended by the live consumer."""
-    live, _ = run_live_consumer(spark, tables_dir)
+    live, _ = run_live_consumer(spark, tables_dir, ["enriched_events"])
     stored = _stored_enriched(spark, tables_dir, live)
     return stored.select(
         "event_id", "match_id", "team", "player", "event_type", "minute", *PROFILE_COLUMNS
@@ -67,12 +71,12 @@ def stream_enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_lineups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lineup rows appended by the live consumer."""
-    live, _ = run_live_consumer(spark, tables_dir)
+    live, _ = run_live_consumer(spark, tables_dir, ["lineups"])
     return read_stored(spark, live.paths["lineups"], LINEUP_DDL).select(*LINEUP_COLUMNS)
 
 
 def _snapshot(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    live, _ = run_live_consumer(spark, tables_dir)
+    live, _ = run_live_consumer(spark, tables_dir, [name])
     return read_stored(spark, live.paths[name], SNAPSHOT_SCHEMAS[name])
 
 
