@@ -104,24 +104,25 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     following = stage_table(next_documents(docs), "next-documents")
     third = F.floor(F.col("n_chars") / 3).cast("int")
     heads = following.join(docs.withColumnRenamed("doc_id", "next_id"), "next_id").select(
-        "doc_id", "n_chars", "next_id", third.alias("third"), F.substring(F.col("text"), F.lit(1), third).alias("head")
+        "doc_id", "n_chars", third.alias("third"), F.substring(F.col("text"), F.lit(1), third).alias("head")
     )
     kept = F.substring(F.col("text"), F.lit(1), (F.col("n_chars") - F.col("third")).cast("int"))
-    both = docs.join(heads, "doc_id").select("doc_id", "n_chars", "next_id", "text", F.concat(kept, "head").alias("edited_text"))
-    # What the result needs of the texts rides along as keys, so that they are shuffled once.
-    digest = F.unhex(F.sha2(F.col("edited_text").cast("binary"), 256))
-    keys = ["doc_id", "n_chars", "next_id", "edited_sha256"]
-    versions = both.withColumn("edited_sha256", digest).select(*keys, F.posexplode(F.array("text", "edited_text")).alias("edited", "text"))
-    prints = fingerprints.fingerprints(versions, [*keys, "edited"]).groupBy(*keys).agg(
+    both = docs.join(heads, "doc_id").select("doc_id", "n_chars", "text", F.concat(kept, "head").alias("edited_text"))
+    versions = both.select("doc_id", F.posexplode(F.array("text", "edited_text")).alias("edited", "text"))
+    prints = fingerprints.fingerprints(versions, ["doc_id", "edited"]).groupBy("doc_id").agg(
         F.max(F.when(F.col("edited") == 0, F.col("fingerprint"))).alias("fingerprint"),
         F.max(F.when(F.col("edited") == 1, F.col("fingerprint"))).alias("edited_fingerprint"),
     )
-    prints = stage_table(prints, "fingerprints")
-    of_next = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("following"))
-    return prints.join(of_next, "next_id").select(
+    # Digests and fingerprints are made in one job, so that Spark can shuffle the texts once for both.
+    digests = both.select("doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"))
+    prints = stage_table(digests.join(prints, "doc_id"), "fingerprints")
+    of_next = following.select("doc_id", "next_id").join(
+        prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("following")), "next_id"
+    )
+    return prints.join(of_next, "doc_id").select(
         "doc_id",
         "n_chars",
-        F.lower(F.hex("edited_sha256")).alias("edited_sha256"),
+        "edited_sha256",
         "fingerprint",
         "edited_fingerprint",
         fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
