@@ -80,5 +80,5 @@ def test_page_text_leaves_out_furniture(spark):
     )
     rows = [(i, "http://h/" + str(i), page.format(i)) for i in range(8)] + [(90, None, None), (91, "x", "")]
     found = {r.page_id: r.text for r in html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found[3] == "Title 3\nFirst & bold text 3" or found[3] == "Title 3\nFirst & bold text 3\nSecond"
+    assert found[3] == "Title 3\n\nFirst & bold text 3" or found[3] == "Title 3\n\nFirst & bold text 3\n\nSecond"
     assert found[90] == found[91] == ""

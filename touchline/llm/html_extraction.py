@@ -129,7 +129,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str, template: frozenset[str] | None) -> str:
-    """The text of the page's slots outside of page furniture, one line for each block."""
+    """The text of the page's slots outside of page furniture, with an empty line between blocks."""
     out = []
     for path, text in blocks(html):
         slot = [(tag, names) for tag, names in path if template is None or f"<{tag} {names}".strip() in template or tag in CHROME_TAGS or names]
@@ -137,7 +137,7 @@ def main_text(html: str, template: frozenset[str] | None) -> str:
             continue
         if template is None or "#" + text not in template:
             out.append(text)
-    return "\n".join(out)
+    return "\n\n".join(out)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
