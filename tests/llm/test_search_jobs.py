@@ -80,5 +80,26 @@ def test_page_text_leaves_out_furniture(spark):
     )
     rows = [(i, "http://h/" + str(i), page.format(i)) for i in range(8)] + [(90, None, None), (91, "x", "")]
     found = {r.page_id: r.text for r in html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found[3] == "Title 3\n\nFirst & bold text 3" or found[3] == "Title 3\n\nFirst & bold text 3\n\nSecond"
+    assert found[3] == "Title 3\n\nFirst & bold text 3\n\nSecond"
     assert found[90] == found[91] == ""
+
+
+def page_texts(spark, pages):
+    rows = [(i, f"http://h/{i}", html) for i, html in enumerate(pages)]
+    return [r.text for r in html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_article_text_stays_if_it_repeats_on_a_host(spark):
+    page = "<html><body><nav>Menu</nav><article><h1>{0}</h1><h2>Summary</h2><p>{1}</p></article><p>Imprint</p></body></html>"
+    pages = [page.format("One title", "Same text")] * 6 + [page.format(f"Title {i}", f"Text {i}") for i in range(6)]
+    found = page_texts(spark, pages)
+    assert found[0] == "One title\n\nSummary\n\nSame text" and found[8] == "Title 2\n\nSummary\n\nText 2"
+
+
+def test_names_count_only_beside_and_inside_the_article(spark):
+    page = (
+        "<html><body class='no-sidebar'><div class='content with-sidebar'><h1>Title {0}</h1><p>{1}</p><div class='share'>Post {0}</div></div>"
+        "<div class='teasers'>Read {0} next</div></body></html>"
+    )
+    texts = [" ".join(f"word{i * k}" for k in range(60)) for i in range(1, 8)]
+    assert page_texts(spark, [page.format(i, t) for i, t in enumerate(texts)]) == [f"Title {i}\n\n{t}" for i, t in enumerate(texts)]

@@ -3,23 +3,27 @@
 Tags (with class and id) and text blocks are tokens. Tokens with the same
 occurrence vector, that is the same number of occurrences on every page of a
 host, form an equivalence class. Classes of two or more tokens that occur on
-most of the host's pages are valid; nested by their order on the page they are
-the host's template. What a page has between template tags are its slots.
-Slots in menus, headers, footers, sidebars, notices, adverts, forms, comments,
-scripts and styles go, template text goes, and the text of the others stays.
+most of the host's pages are valid and make up its template; copies of a page
+count once. Template elements that stand once on a page and hold most of the
+host's text lie inside one another. The innermost is the slot of the article,
+unless an article or main element is among them.
+
+All text in that slot stays, also if it repeats on other pages, but for
+furniture inside: menus, headers, footers, sidebars, notices, adverts, forms and
+comments. Beside the slot, furniture, template text and the other slots go.
+Elements that contain the slot are never furniture, whatever their names.
 
 Occurrence vectors are never held: a commutative hash over (page, count)
 stands for them, so a host with any number of pages is a partial aggregation.
 
-Null and empty pages have an empty text. On a host of fewer than MIN_PAGES
-pages every tag counts as template. Page ids are unique and not null. Only the
+Null and empty pages have an empty text. A host of fewer than MIN_PAGES
+pages has no template text. Page ids are unique and not null. Only the
 named columns are read, so others can't clash.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -31,6 +35,8 @@ from touchline.llm.staging import stage_table
 
 MIN_PAGES = 5
 TEMPLATE_SHARE = 0.5
+#: Of a host's text outside of menus and the like, what the article's slot holds at least.
+ARTICLE_SHARE = 0.5
 #: Longer text blocks are never part of a template.
 TEXT_TOKEN_CHARS = 200
 
@@ -44,6 +50,8 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd la
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Closed by the start of another one of these.
 LEAF = frozenset("p li dt dd tr td th option".split())
+#: Elements that can hold an article.
+CONTAINERS = frozenset("html body main article section div table tbody tr td center".split())
 CHROME_TAGS = frozenset("nav header footer aside form button dialog menu".split())
 CHROME_NAMES = re.compile(
     r"(?i)(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|masthead|menu|modal|nav|navbar|navigation"
@@ -99,43 +107,89 @@ def blocks(html: str) -> Iterator[tuple[tuple[tuple[str, str], ...], str]]:
         yield tuple(open_tags), found
 
 
-def page_tokens(html: str) -> Counter[str]:
-    """How often each tag and short text block occurs on a page."""
-    found = Counter(f"<{tag} {text}".strip() for kind, tag, text in tokens(html) if kind == "start")
-    found.update("#" + text for _, text in blocks(html) if len(text) <= TEXT_TOKEN_CHARS)
+def tag_token(element: tuple[str, str]) -> str:
+    """The token of an element (tag, names)."""
+    return f"<{element[0]} {element[1]}".strip()
+
+
+def is_furniture(element: tuple[str, str]) -> bool:
+    """Whether an element's tag or names tell that it holds no main text."""
+    tag, names = element
+    return tag in CHROME_TAGS or tag == "head" or bool(names and CHROME_NAMES.search(names))
+
+
+def page_tokens(html: str) -> dict[str, list[int]]:
+    """How often each tag and short text block occurs on a page, how much text the tag's elements hold, and how deep they lie.
+
+    The empty token stands for the page.
+    """
+    found = {"": [1, 0, 0]}
+    for kind, tag, names in tokens(html):
+        if kind == "start":
+            found.setdefault(tag_token((tag, names)), [0, 0, 0])[0] += 1
+    for path, text in blocks(html):
+        if len(text) <= TEXT_TOKEN_CHARS:
+            found.setdefault("#" + text, [0, 0, 0])[0] += 1
+        if not any(tag in CHROME_TAGS or tag == "head" for tag, _ in path):
+            found[""][1] += len(text)
+            for token, depth in {tag_token(element): depth for depth, element in enumerate(path)}.items():
+                found[token][1] += len(text)
+                found[token][2] = max(found[token][2], depth)
     return found
 
 
+def may_hold_article(token: str, chars: int, pages: int) -> bool:
+    """Whether a tag can be the article's slot; one named like furniture needs more text than furniture has."""
+    tag, _, names = token[1:].partition(" ")
+    return token[0] == "<" and tag in CONTAINERS and (tag == "body" or not CHROME_NAMES.search(names) or chars > TEXT_TOKEN_CHARS * pages)
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): the tokens of each host's valid equivalence classes, for pages (id, host, html)."""
+    """(host, template, article): the tokens of each host's valid equivalence classes and the tag of its article's slot, for pages (id, host, html)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for page, host, html in zip(batch["id"].to_pylist(), batch["host"].to_pylist(), batch["html"], strict=True):
                 found = page_tokens(html.as_py() or "")
-                n = len(found) + 1  # the empty token counts pages
-                columns = [[page] * n, [host] * n, ["", *found], [1, *found.values()]]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["id", "host", "token", "n"])
+                columns = [[page] * len(found), [host] * len(found), [*found], *zip(*found.values(), strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["id", "host", "token", "n", "chars", "depth"])
 
-    kinds = (pa.int64(), pa.string(), pa.string(), pa.int64())
-    found = pages.mapInArrow(run, "id long, host string, token string, n long")
+    kinds = (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
+    copies = pages.select("id", "host", F.xxhash64("html").alias("content"))
+    firsts = copies.groupBy("host", "content").agg(F.min("id").alias("id")).select("id")
+    found = pages.join(firsts, "id", "left_semi").select("id", "host", "html").mapInArrow(run, "id long, host string, token string, n long, chars long, depth long")
     vector = F.bit_xor(F.xxhash64("id", "n")).alias("vector")
-    counted = stage_table(found.groupBy("host", "token").agg(F.count("*").alias("pages"), vector), "page-tokens")
-    totals = counted.where("token = ''").select("host", F.col("pages").alias("total"))
-    common = counted.where("token <> ''").join(totals, "host").where((F.col("total") >= MIN_PAGES) & (F.col("pages") >= TEMPLATE_SHARE * F.col("total")))
-    classes = common.groupBy("host", "vector").agg(F.collect_list("token").alias("tokens"))
-    valid = classes.where((F.size("tokens") > 1) | F.col("tokens")[0].startswith("#"))
-    return valid.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
+    sums = (F.sum("n").alias("n"), F.sum("chars").alias("chars"), F.max("depth").alias("depth"))
+    counted = stage_table(found.groupBy("host", "token").agg(F.count("*").alias("pages"), vector, *sums), "page-tokens")
+    totals = counted.where("token = ''").select("host", F.col("pages").alias("total"), F.col("chars").alias("total_chars"))
+    common = counted.where("token <> ''").join(totals, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("total"))
+    common = common.where((F.col("total") >= MIN_PAGES) | F.col("token").startswith("<"))
+    token = F.struct("token", "pages", "n", "chars", "depth", "total_chars")
+    valid = common.groupBy("host", "vector").agg(F.collect_list(token).alias("tokens")).where(F.size("tokens") > 1)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            articles = []
+            for template in batch["tokens"].to_pylist():
+                holders = [t for t in template if t["n"] == t["pages"] and t["chars"] >= ARTICLE_SHARE * t["total_chars"] and may_hold_article(t["token"], t["chars"], t["pages"])]
+                articles.append(min(holders, key=lambda t: (t["token"].split()[0] not in ("<article", "<main"), t["chars"], -t["depth"]))["token"] if holders else None)
+            template = [[t["token"] for t in tokens] for tokens in batch["tokens"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["host"], pa.array(template, pa.list_(pa.string())), pa.array(articles, pa.string())], ["host", "template", "article"])
+
+    return valid.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("tokens")).mapInArrow(choose, "host string, template array<string>, article string")
 
 
-def main_text(html: str, template: frozenset[str] | None) -> str:
-    """The text of the page's slots outside of page furniture, with an empty line between blocks."""
+def main_text(html: str, template: frozenset[str], article: str | None) -> str:
+    """The text of the article's slot and what else is neither furniture nor template, with an empty line between blocks."""
+    found = list(blocks(html))
+    slot = next((path[: i + 1] for path, _ in found for i, element in enumerate(path) if tag_token(element) == article), ())
     out = []
-    for path, text in blocks(html):
-        slot = [(tag, names) for tag, names in path if template is None or f"<{tag} {names}".strip() in template or tag in CHROME_TAGS or names]
-        if any(tag in CHROME_TAGS or tag == "head" or (names and CHROME_NAMES.search(names)) for tag, names in slot):
+    for path, text in found:
+        shared = next((i for i, (a, b) in enumerate(zip(path, slot, strict=False)) if a != b), min(len(path), len(slot)))
+        beside = path[shared:]
+        if any(map(is_furniture, beside)):
             continue
-        if template is None or "#" + text not in template:
+        if shared == len(slot) > 0 or not ("#" + text in template or any(e[0] in CONTAINERS and tag_token(e) in template for e in beside if slot)):
             out.append(text)
     return "\n\n".join(out)
 
@@ -150,10 +204,10 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         known: dict[tuple[str, ...], frozenset[str]] = {}
         for batch in batches:
             texts = []
-            for html, template in zip(batch["html"], batch["template"].to_pylist(), strict=True):
+            for html, template, article in zip(batch["html"], batch["template"].to_pylist(), batch["article"].to_pylist(), strict=True):
                 key = tuple(template or ())
-                texts.append(main_text(html.as_py() or "", known.setdefault(key, frozenset(key)) if key else None))
+                texts.append(main_text(html.as_py() or "", known.setdefault(key, frozenset(key)), article))
             yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(texts, pa.string())], ["id", "url", "text"])
 
-    joined = source.join(templates, "host", "left").select("id", "url", "html", "template")
+    joined = source.join(templates, "host", "left").select("id", "url", "html", "template", "article")
     return joined.mapInArrow(run, "id long, url string, text string").withColumnsRenamed({"id": id_col, "url": url_col})
