@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 16
+SAMPLES = 32
 #: Positions drawn together; the compiled code of more grows too long for the JVM to optimise.
 GROUP = 8
 #: Ranks are kept as whole numbers with so many steps a unit, above the mark of the sample.
