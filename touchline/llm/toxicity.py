@@ -66,9 +66,9 @@ def terms_of(text: str) -> dict[str, str]:
     words = WORD.findall(text.lower())
     found: dict[str, str] = {}
     for before, word in zip(["", *words], words, strict=False):
-        if len(word) >= STEM_LETTERS[0] and word not in found:
+        if word not in found:
             found[word] = before
-            for n in STEM_LETTERS:
+            for n in STEM_LETTERS if len(word) >= STEM_LETTERS[0] else ():
                 found.setdefault(word[:n] + "*", before)
     return found
 
