@@ -35,6 +35,8 @@ TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 65_536
 END_TOKEN = 2
 VOCABULARY = "word_bpe_49k.json"
+#: Pieces in an output batch: 16 MB of ids at most.
+BATCH_PIECES = 1_000
 PIECES_DDL = "start long, length long, doc_tokens long, ids binary, sequence_id long, offset long, sequence_length long, step long"
 
 #: A piece is (length, document, start).
@@ -161,8 +163,8 @@ def pack_documents(
                 columns = [part["id"].take(pa.array(doc)), *map(pa.array, (start, n, lengths[doc])), pa.array(data, pa.binary())]
                 columns += map(pa.array, (sequence, offset, size, step))
                 table = pa.RecordBatch.from_arrays(columns, ["id", *(c.split()[0] for c in PIECES_DDL.split(", "))])
-                for row in range(0, len(rows), 10_000):
-                    yield table.slice(row, 10_000)
+                for row in range(0, len(rows), BATCH_PIECES):
+                    yield table.slice(row, BATCH_PIECES)
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = source.schema["id"].dataType.simpleString()

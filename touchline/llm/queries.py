@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, fingerprints, html_extraction, line_dedup, near_duplicates, packing, sharding, toxicity, vector_search, web_archive
+from touchline.llm import (
+    bpe, fill_in_middle, fingerprints, html_extraction, importance, line_dedup, near_duplicates, packing, piece_bpe, sharding, toxicity,
+    vector_search, web_archive,
+)
 from touchline.llm.staging import stage_folder, stage_table
 
 
@@ -139,3 +142,35 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the passages of 50 words or more that an earlier document has."""
     return line_dedup.remove_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are spread like those of the benchmark; every document's weight and score."""
+    docs, target = (spark.read.parquet(f"{tables_dir}/{t}.parquet") for t in ("documents", "benchmark"))
+    return importance.resample(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def piece_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of every document's piece ids and of the text that they decode to, checked against the library."""
+    encoded = piece_bpe.encode_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), check=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        "agrees",
+    )
+
+
+def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is cut and rearranged to learn filling in, with digests of the output and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored_text(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"),
+    )

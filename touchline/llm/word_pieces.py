@@ -16,9 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; one longer text is still handled whole.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 #: A full stop or comma between a letter and a blank is a word of its own to the tokenizer.
-MARK = r"(\pL)([.,]) "
+#: Not so behind İ, whose small form ends in a combining dot.
+MARK = r"([^\PLİ])([.,]) "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -77,11 +78,15 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(), bounds - bounds[0]
 
 
-def encode_texts(texts: pa.Array, cache: WordCache) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of the texts in a row, and where each text's ids begin and end. A null text is empty."""
-    words, index, bounds = split_words(texts)
+def gather_ids(words: pa.Array, index: np.ndarray, bounds: np.ndarray, cache: WordCache) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of texts given as an index into distinct words, and where each text's ids begin and end."""
     packed = pa.array(cache.packed(words.to_pylist()), pa.large_binary())
     spread = packed.take(pa.array(index))
     ends = np.frombuffer(spread.buffers()[1], dtype=np.int64, count=len(index) + 1) // 4 if len(index) else np.zeros(1, np.int64)
     ids = np.frombuffer(spread.buffers()[2], dtype="<u4", count=int(ends[-1])) if ends[-1] else np.zeros(0, "<u4")
     return ids, ends[bounds]
+
+
+def encode_texts(texts: pa.Array, cache: WordCache) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the texts in a row, and where each text's ids begin and end. A null text is empty."""
+    return gather_ids(*split_words(texts), cache)
