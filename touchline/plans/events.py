@@ -14,7 +14,9 @@ from touchline.operators import audits
 from touchline.operators.clean import quarantine_reason
 from touchline.operators.enrich import dimension_key_audit as key_audit
 from touchline.operators.enrich import unknown_members
+from touchline.operators.feed_gaps import feed_gaps
 from touchline.operators.lineups import lineup_coverage
+from touchline.operators.replays import first_copies
 from touchline.plans.inputs import MatchFeed
 from touchline.schemas import CLEAN_COLUMNS, FLAG_COLUMNS, LINEUP_COLUMNS, LINEUP_DDL, PROFILE_COLUMNS
 from touchline.session import work_dir
@@ -96,6 +98,20 @@ def out_of_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.out_of_order_audit(MatchFeed(spark, tables_dir).records)
 
 
+def replay_free_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The record to keep of every valid event, and how many copies of it the topic holds."""
+    return first_copies(MatchFeed(spark, tables_dir).recorded)
+
+
+def match_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event numbers that no record of a match carries, as runs: what to publish again.
+
+    A record counts as arrived whatever else is wrong with its event.
+    """
+    numbers = MatchFeed(spark, tables_dir).raw.select(F.trim("match_id").alias("match_id"), F.col("index").alias("event_index"))
+    return feed_gaps(numbers.where("match_id != '' and event_index >= 1"))
+
+
 def dimension_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile keys that repeat exactly or after trimming and case-folding."""
     feed = MatchFeed(spark, tables_dir)

@@ -18,6 +18,7 @@ from touchline.operators.metrics import (
     team_metrics,
     team_metrics_from_rollup,
 )
+from touchline.operators.replays import RECORD_KEY, first_copies
 from touchline.session import checkpoint_root
 from touchline.sources.feed import decode_records
 
@@ -82,6 +83,17 @@ class MatchFeed:
     def valid(self) -> DataFrame:
         return valid_events(self.clean)
 
+    @cached_property
+    def recorded(self) -> DataFrame:
+        """Valid events with the topic, partition, offset and `record_time` of their records."""
+        record = (*RECORD_KEY, "record_time")
+        raw = decode_records(self.records.withColumnRenamed("timestamp", "record_time"), record)
+        return valid_events(flatten_events(raw, record))
+
+    def replay_free(self, *columns: str) -> DataFrame:
+        """The given columns of valid events, one row per event however often it was sent."""
+        return self._stored(first_copies(self.recorded, columns).select(*columns))
+
     @cached_property
     def teams(self) -> DataFrame:
         return self.table("team_profiles")

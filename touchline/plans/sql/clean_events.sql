@@ -1,11 +1,12 @@
 -- Valid clean events of the event topic with their flags and value, for DuckDB.
 -- A value that is not one JSON object has all fields null; a field of the wrong JSON type is null.
 WITH decoded AS (
-  SELECT CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+  SELECT topic, "partition", "offset", "timestamp" AS record_time,
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
               THEN decode(value)::JSON END AS j
   FROM feed_records
 ), typed AS (
-  SELECT
+  SELECT topic, "partition", "offset", record_time,
     CASE WHEN json_type(j, '$.id') = 'VARCHAR' THEN json_extract_string(j, '$.id') END AS id,
     CASE WHEN json_type(j, '$.match_id') = 'VARCHAR' THEN json_extract_string(j, '$.match_id') END AS match_id,
     CASE WHEN json_type(j, '$.index') IN ('BIGINT', 'UBIGINT') THEN json_extract(j, '$.index')::INT END AS event_index,
@@ -32,7 +33,7 @@ WITH decoded AS (
     CASE WHEN json_type(j, '$.obv_total_net') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(j, '$.obv_total_net')::DOUBLE END AS obv_total_net
   FROM decoded
 ), clean AS (
-  SELECT
+  SELECT topic, "partition", "offset", record_time,
     trim(id, ' ') AS event_id, trim(match_id, ' ') AS match_id, event_index, period, minute, second,
     lower(trim(type_name, ' ')) AS event_type, trim(team_name, ' ') AS team,
     trim(player_name, ' ') AS player, trim(position_name, ' ') AS position, x, y,
