@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.text import WORD_CHAR
+from touchline.sources.versions import VersionedTables
 
 TOKEN = f"{WORD_CHAR}{{2,}}"
 # Exact type for sums of squared weights and of score contributions.
@@ -78,27 +79,14 @@ def build_index(chunks: DataFrame) -> TfidfIndex:
     return TfidfIndex(chunks, vocabulary, postings.select(*CHUNK_KEY, "term", "tf", "weight"))
 
 
-def store_index(index: TfidfIndex, path: str) -> None:
-    """Write the three tables of an index under `path`."""
-    index.chunks.write.mode("overwrite").parquet(f"{path}/chunks")
-    index.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
-    index.postings.write.mode("overwrite").parquet(f"{path}/postings")
+def stored_tables(spark: SparkSession, path: str) -> VersionedTables:
+    """The versions of an index stored at `path`."""
+    return VersionedTables(spark, path, ("chunks", "vocabulary", "postings"))
 
 
-def load_index(spark: SparkSession, path: str) -> TfidfIndex:
-    return TfidfIndex(
-        spark.read.parquet(f"{path}/chunks"),
-        spark.read.parquet(f"{path}/vocabulary"),
-        spark.read.parquet(f"{path}/postings"),
-    )
-
-
-def index_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(f"{path}/postings").schema
-        return True
-    except Exception:
-        return False
+def load_index(store: VersionedTables, version: int) -> TfidfIndex:
+    """The chunks, vocabulary and postings of one stored version."""
+    return TfidfIndex(*(store.read(table, version) for table in store.tables))
 
 
 def checkpointed(index: TfidfIndex, chunks_stored: bool = False) -> TfidfIndex:
@@ -114,16 +102,21 @@ def checkpointed(index: TfidfIndex, chunks_stored: bool = False) -> TfidfIndex:
 
 
 def load_or_build_index(spark: SparkSession, chunks: DataFrame, path: str, force: bool = False) -> TfidfIndex:
-    """Reuse the index stored at `path`; build and store it when absent or when `force` is set.
+    """Reuse the newest index stored at `path`; build and store a new version when there is none or `force` is set.
 
-    An empty corpus is an error.
+    A new version holds nothing but the given chunks. An empty corpus is an error.
     """
-    if not force and index_exists(spark, path):
-        return load_index(spark, path)
-    if chunks.limit(1).count() == 0:
+    store = stored_tables(spark, path)
+    complete = store.complete()
+    if complete and not force:
+        return load_index(store, complete[-1])
+    if chunks.isEmpty():
         raise ValueError("the corpus yields no chunk to index")
-    store_index(build_index(chunks), path)
-    return load_index(spark, path)
+    version = store.next_number()
+    index = build_index(store.write("chunks", version, chunks))
+    store.write("vocabulary", version, index.vocabulary)
+    store.write("postings", version, index.postings)
+    return load_index(store, version)
 
 
 def query_vectors(queries: DataFrame, vocabulary: DataFrame, key: str = "query_id", text: str = "query") -> DataFrame:
