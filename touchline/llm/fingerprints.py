@@ -48,8 +48,9 @@ def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text") -> D
 
     Texts that are partitioned by a key already are not shuffled again.
     """
-    words = F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), r"\s+")
-    counted = texts.select(*keys, F.explode(words).alias("word")).select(*keys, F.xxhash64("word").alias("word"))
+    words = F.array_remove(F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), r"\s+"), "")
+    # A text without words keeps one row, whose word is null.
+    counted = texts.select(*keys, F.explode_outer(words).alias("word")).select(*keys, F.xxhash64("word").alias("word"))
     weighted = counted.groupBy(*keys, "word").agg(F.log(F.count("*")).alias("log_weight"))
     firsts = range(0, SAMPLES, GROUP)
     grouped = weighted.select("*", F.explode(F.array(*map(F.lit, firsts))).alias("first"))

@@ -105,9 +105,11 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every text and of an edited text whose last third comes from the next document, and how alike they are."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     following = stage_table(next_documents(docs), "next-documents")
+    # Each text is asked for the head that the document before it needs, so that only heads move to another key.
     third = F.floor(F.col("n_chars") / 3).cast("int")
-    heads = following.join(docs.withColumnRenamed("doc_id", "next_id"), "next_id").select(
-        "doc_id", "n_chars", third.alias("third"), F.substring(F.col("text"), F.lit(1), third).alias("head")
+    asked = following.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"), "n_chars", third.alias("third"))
+    heads = docs.join(asked, "doc_id").select(
+        F.col("for_id").alias("doc_id"), "n_chars", "third", F.substring(F.col("text"), F.lit(1), F.col("third")).alias("head")
     )
     kept = F.substring(F.col("text"), F.lit(1), (F.col("n_chars") - F.col("third")).cast("int"))
     both = docs.join(heads, "doc_id").select("doc_id", "n_chars", "text", F.concat(kept, "head").alias("edited_text"))
