@@ -4,6 +4,7 @@ The documents and searches are made up for the test.
 """
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -32,9 +33,9 @@ def terms(text):
     return tokens + [f"{a} {b}" for a, b in zip(tokens, tokens[1:])]
 
 
-def brute_force():
-    n = len(CHUNKS)
-    tfs = {(s, d): Counter(terms(t)) for s, d, _, t in CHUNKS}
+def brute_force(chunks=CHUNKS, searches=SEARCHES):
+    n = len(chunks)
+    tfs = {(s, d): Counter(terms(t)) for s, d, _, t in chunks}
     df = Counter(term for c in tfs.values() for term in c)
     idf = {t: math.log((1 + n) / (1 + v)) + 1 for t, v in df.items()}
 
@@ -45,9 +46,9 @@ def brute_force():
 
     vectors = {k: unit(c) for k, c in tfs.items()}
     out = {}
-    for sid, query, k in SEARCHES:
+    for sid, query, k in searches:
         q = unit(Counter(terms(query)))
-        scores = [(round(sum(w * vectors[(s, d)].get(t, 0.0) for t, w in q.items()), 12), d, s) for s, d, _, _ in CHUNKS]
+        scores = [(round(sum(w * vectors[(s, d)].get(t, 0.0) for t, w in q.items()), 12), d, s) for s, d, _, _ in chunks]
         ranked = sorted(scores, key=lambda x: (-x[0], x[1], x[2]))[: max(k, 0)]
         out[sid] = [(d, round(sc, 9)) for sc, d, s in ranked]
     return out
@@ -80,3 +81,24 @@ def test_identical_chunks_tie_exactly(spark, index):
     rows = tfidf.retrieve(searches, index, key="search_id").orderBy("rank").collect()
     assert [r["doc_id"] for r in rows] == ["b_1", "c_1"]
     assert rows[0]["score"] == rows[1]["score"]
+
+
+def test_common_terms_are_looked_up_for_few_chunks(spark):
+    random.seed(9)
+    common, rare = [f"c{i}" for i in range(8)], [f"r{i}" for i in range(60)]
+    chunks = [(f"s{i}", f"d{i:03}", "t", " ".join(random.sample(common, 6) + random.choices(rare, k=random.choice([0, 1, 9])))) for i in range(300)]
+    chunks += [(f"copy{i}", *chunks[i][1:]) for i in range(20)]
+    searches = [(i, " ".join([*random.choices(rare, k=i % 4), *random.sample(common, 5)]), random.choice([1, 3, 10, 1000])) for i in range(40)]
+    built = tfidf.checkpointed(tfidf.build_index(spark.createDataFrame(chunks, "source string, doc_id string, title string, text string")))
+    asked = spark.createDataFrame(searches, "search_id long, query string, k int")
+    got = {}
+    for r in tfidf.retrieve(asked, built, key="search_id").orderBy("search_id", "rank").collect():
+        got.setdefault(r["search_id"], []).append((r["doc_id"], r["score"]))
+    everything = brute_force(chunks, [(i, query, len(chunks)) for i, query, _ in searches])
+    for i, _, k in searches:
+        assert [score for _, score in got[i]] == pytest.approx([score for _, score in everything[i][:k]], abs=1e-8)
+        assert all(score == pytest.approx(dict(everything[i])[doc], abs=1e-8) for doc, score in got[i])
+    few = asked.where("k <= 3")
+    vectors = tfidf.query_vectors(few, built.vocabulary, "search_id").join(few.select("search_id", "k"), "search_id")
+    scored = tfidf.matching_chunks(vectors, built, "search_id", "k", 3).count()
+    assert scored < 0.3 * few.count() * len(chunks)

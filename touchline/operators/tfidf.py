@@ -4,9 +4,9 @@ Terms are lower-cased runs of two or more Unicode letters, digits or `_`,
 plus each adjacent pair joined by a space. The index is a vocabulary table
 `(term, df, idf)` with `idf = ln((1 + N) / (1 + df)) + 1` and a postings
 table `(source, doc_id, term, tf, weight)` whose weights are L2-normalised
-per chunk. A search is an equi-join of its terms to the postings, so each
-query touches only the chunks that share a term with it; no query is ever
-paired with every chunk.
+per chunk. A search is an equi-join of its terms to the postings, rare terms
+first; what common terms could add at most decides which chunks are scored at
+all, so no query is ever paired with every chunk.
 
 Sums that decide rankings (norms and scores) are exact decimal sums, so
 identical chunks get bit-identical scores whatever the summation order.
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.text import WORD_CHAR
+from touchline.session import checkpoint_root
 from touchline.sources.versions import VersionedTables
 
 TOKEN = f"{WORD_CHAR}{{2,}}"
@@ -28,6 +29,10 @@ SUM_TYPE = "decimal(38,18)"
 # Scores closer than this count as tied.
 SCORE_PLACES = 12
 CHUNK_KEY = ["source", "doc_id"]
+# The rarest terms of a query are scored first, up to so many postings for each chunk asked for.
+SEED_POSTINGS = 4
+# Bounds are sums of doubles, scores of decimals; a chunk is skipped only if it falls short by more than this.
+MARGIN = 1e-9
 
 
 def terms(text: Column) -> Column:
@@ -128,6 +133,47 @@ def query_vectors(queries: DataFrame, vocabulary: DataFrame, key: str = "query_i
     return _normalised(known, [key])
 
 
+def _scores(terms: DataFrame, postings: DataFrame, key: str, on: list[str]) -> DataFrame:
+    """The exact sum of weight products of each query and chunk, over terms joined to postings by `on`."""
+    products = terms.join(postings, on).select(key, *CHUNK_KEY, (F.col("weight") * F.col("chunk_weight")).cast(SUM_TYPE).alias("score"))
+    return products.groupBy(key, *CHUNK_KEY).agg(F.sum("score").alias("score"))
+
+
+def _bounded_terms(vectors: DataFrame, postings: DataFrame, key: str, k: str) -> DataFrame:
+    """Query terms with the most that each can add to a score, and `rarer`: the postings of the query's rarer terms."""
+    known = postings.groupBy("term").agg(F.max("chunk_weight").alias("largest"), F.count("*").alias("df"))
+    rarer = Window.partitionBy(key).orderBy("df", "term").rowsBetween(Window.unboundedPreceding, -1)
+    return vectors.join(known, "term").select(
+        key, k, "term", "weight", (F.col("weight") * F.col("largest")).alias("bound"), F.coalesce(F.sum("df").over(rarer), F.lit(0)).alias("rarer")
+    )
+
+
+def matching_chunks(vectors: DataFrame, index: TfidfIndex, key: str, k: str, largest: int) -> DataFrame:
+    """`(key, source, doc_id, score)` of all chunks that can be among the top `k` of a query, and of some others.
+
+    The rarest terms of a query come first. The k-th best score that they reach
+    alone is a floor for the final one. Common terms that stay below that floor
+    even together can't bring a chunk to the top by themselves, so their
+    postings are looked up only for chunks found by other terms that still can
+    get there. Work therefore follows the rare terms, not queries times chunks.
+    """
+    checkpoint_root(vectors.sparkSession)
+    postings = index.postings.select(*CHUNK_KEY, "term", F.col("weight").alias("chunk_weight"))
+    terms = _bounded_terms(vectors, postings, key, k).checkpoint()
+    first = _scores(terms.where(F.col("rarer") < SEED_POSTINGS * F.col(k)), postings, key, ["term"])
+    best = Window.partitionBy(key).orderBy(F.desc("score"))
+    ranked = first.withColumn("place", F.row_number().over(best)).where(F.col("place") <= largest)
+    floors = ranked.join(terms.select(key, k).distinct(), key).where(F.col("place") == F.col(k)).select(key, (F.col("score").cast("double") - MARGIN).alias("floor"))
+    together = F.sum("bound").over(Window.partitionBy(key).orderBy("bound", "term").rowsBetween(Window.unboundedPreceding, 0))
+    split = terms.join(floors, key, "left").withColumn("leads", together >= F.coalesce("floor", F.lit(0.0))).checkpoint()
+    others = split.where("not leads")
+    rest = others.groupBy(key, "floor").agg(F.sum("bound").alias("rest"))
+    found = _scores(split.where("leads"), postings, key, ["term"]).join(rest, key, "left")
+    found = found.where(F.col("rest").isNull() | (F.col("score") + F.col("rest") >= F.col("floor"))).select(key, *CHUNK_KEY, "score").checkpoint()
+    looked_up = _scores(found.select(key, *CHUNK_KEY).join(others.select(key, "term", "weight"), key), postings, key, [*CHUNK_KEY, "term"])
+    return found.unionByName(looked_up).groupBy(key, *CHUNK_KEY).agg(F.sum("score").alias("score"))
+
+
 def retrieve(
     queries: DataFrame,
     index: TfidfIndex,
@@ -142,23 +188,19 @@ def retrieve(
     to the smaller `doc_id`, then `source`. A null or non-positive `k` gives
     no rows.
     """
-    spark = queries.sparkSession
-    wanted = queries.filter(F.col(k) >= 1).select(key, text, k)
-    vectors = query_vectors(wanted, index.vocabulary, key, text)
-    scored = (
-        vectors.join(index.postings.select(*CHUNK_KEY, "term", F.col("weight").alias("chunk_weight")), "term")
-        .groupBy(key, *CHUNK_KEY)
-        .agg(F.sum((F.col("weight") * F.col("chunk_weight")).cast(SUM_TYPE)).alias("score"))
-    )
-    # Zero-score fill: the first chunks in (doc_id, source) order, as many as the largest k asks for.
+    chunks = index.chunks.count()
+    wanted = queries.filter(F.col(k) >= 1).select(key, text, F.least(F.col(k), F.lit(chunks)).cast("int").alias(k))
     largest = wanted.agg(F.max(k)).collect()[0][0] or 0
+    vectors = query_vectors(wanted, index.vocabulary, key, text).join(wanted.select(key, k), key)
+    scored = matching_chunks(vectors, index, key, k, largest)
+    # Zero-score fill: the first chunks in (doc_id, source) order, as many as the largest k asks for.
     first_chunks = index.chunks.select(*CHUNK_KEY).orderBy("doc_id", "source").limit(int(largest))
     fill = first_chunks.select(
         *CHUNK_KEY, F.row_number().over(Window.orderBy("doc_id", "source")).alias("fill_rank")
     )
     zero = (
         wanted.select(key, F.explode(F.sequence(F.lit(1), F.col(k))).alias("fill_rank"))
-        .join(F.broadcast(fill) if largest <= 100_000 else fill, "fill_rank")
+        .join(fill, "fill_rank")
         .select(key, *CHUNK_KEY, F.lit(0).cast(SUM_TYPE).alias("score"))
     )
     candidates = scored.unionByName(zero).groupBy(key, *CHUNK_KEY).agg(F.max("score").alias("score"))
