@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.text import WS, contains_phrase, normalize_text, squash_whitespace, strip_whitespace
-from touchline.operators.enrich import small_side
-from touchline.operators.phrases import phrase_hits
+from touchline.operators.phrases import phrase_hits, substring_hits
 
 # Query templates: per team, then the leaders, then fixed topics.
 TEAM_TACTICS_SUFFIX = " contexto tactico analisis partido StatsBomb xG presiones recuperaciones"
@@ -88,7 +87,7 @@ def team_alias_sets(teams: DataFrame, aliases: DataFrame) -> DataFrame:
     phrase, or contains it as a phrase.
     """
     names = teams.select("team").distinct().withColumn("n", normalize_text(F.col("team"))).filter(F.col("n") != "")
-    catalog = small_side(alias_catalog(aliases))
+    catalog = alias_catalog(aliases)
     equal = names.join(catalog, names["n"] == catalog["alias"]).select("team", "canonical")
     alias_in_name = phrase_hits(names, "n", catalog, "alias").select("team", "canonical")
     name_in_alias = phrase_hits(catalog.withColumnRenamed("alias", "a"), "a", names, "n").select("team", "canonical")
@@ -127,7 +126,7 @@ def team_document_flags(chunks: DataFrame, aliases: DataFrame) -> DataFrame:
         normalize_text(F.col("doc_id")).alias("n_doc_id"),
     )
     names = alias_catalog(aliases).select("alias").distinct()
-    by_title = base.join(small_side(names), base["n_title"] == names["alias"], "left_semi").select(*CHUNK_KEY)
+    by_title = base.join(names, base["n_title"] == names["alias"], "left_semi").select(*CHUNK_KEY)
     by_source = phrase_hits(base, "n_source", names, "alias").select(*CHUNK_KEY)
     by_id = phrase_hits(base, "n_doc_id", names, "alias").select(*CHUNK_KEY)
     named = by_title.unionByName(by_source).unionByName(by_id).distinct().withColumn("named", F.lit(True))
@@ -326,42 +325,29 @@ def fill_snippets(contexts: DataFrame, fallbacks: DataFrame, default_text: str =
     exact key matches win, then the lowest ordinal whose non-empty key is a
     substring of the normalized title or contains it.
     """
-    t = normalize_text(F.col("title"))
-    rows = contexts.withColumn("t", t)
-    catalog = small_side(fallbacks.select(
-        F.col("ordinal").alias("f_ordinal"), F.col("key").alias("f_key"), F.col("text").alias("f_text")
-    ))
-    exact = rows.select("match_id", "group_order", "t").join(catalog, F.col("t") == F.col("f_key")).groupBy(
-        "match_id", "group_order"
-    ).agg(F.min_by(F.struct("f_ordinal", "f_text"), "f_ordinal").alias("exact"))
-    partial = (
-        rows.select("match_id", "group_order", "t")
-        .join(catalog, (F.length("f_key") > 0) & (F.col("t").contains(F.col("f_key")) | F.col("f_key").contains(F.col("t"))))
-        .groupBy("match_id", "group_order")
-        .agg(F.min_by(F.struct("f_ordinal", "f_text"), "f_ordinal").alias("partial"))
-    )
-    joined = rows.join(exact, ["match_id", "group_order"], "left").join(partial, ["match_id", "group_order"], "left")
     has_snippet = strip_whitespace(F.coalesce(F.col("snippet"), F.lit(""))) != ""
+    rows = contexts.withColumn("t", F.when(~has_snippet, normalize_text(F.col("title"))))
+    catalog = fallbacks.select(F.col("ordinal").alias("f_ordinal"), F.col("key").alias("f_key"), F.col("text").alias("f_text"))
+    titles = rows.where("t is not null").select("t").distinct()
+    hits = substring_hits(titles, "t", catalog, "f_key").unionByName(substring_hits(catalog, "f_key", titles, "t"))
+    exact = F.col("t") == F.col("f_key")
+    best = hits.where(exact | (F.col("f_key") != "")).groupBy("t").agg(
+        F.min_by(F.struct("f_ordinal", "f_text", exact.alias("exact")), F.struct(~exact, "f_ordinal")).alias("best")
+    )
     kind = (
-        F.when(has_snippet, F.lit("snippet"))
-        .when(F.col("exact").isNotNull(), F.lit("exact"))
-        .when(F.col("partial").isNotNull(), F.lit("partial"))
+        F.when(F.col("t").isNull(), F.lit("snippet"))
+        .when(F.col("best.exact"), F.lit("exact"))
+        .when(F.col("best").isNotNull(), F.lit("partial"))
         .otherwise(F.lit("default"))
     )
-    return joined.withColumn("source_kind", kind).select(
+    text = F.when(F.col("t").isNull(), F.col("snippet")).otherwise(F.coalesce("best.f_text", F.lit(default_text)))
+    return rows.join(best, "t", "left").select(
         "match_id",
         "group_order",
         "title",
-        F.when(F.col("source_kind") == "snippet", F.col("snippet"))
-        .when(F.col("source_kind") == "exact", F.col("exact.f_text"))
-        .when(F.col("source_kind") == "partial", F.col("partial.f_text"))
-        .otherwise(F.lit(default_text))
-        .alias("text"),
-        "source_kind",
-        F.when(F.col("source_kind") == "exact", F.col("exact.f_ordinal"))
-        .when(F.col("source_kind") == "partial", F.col("partial.f_ordinal"))
-        .cast("bigint")
-        .alias("fallback_ordinal"),
+        text.alias("text"),
+        kind.alias("source_kind"),
+        F.col("best.f_ordinal").cast("bigint").alias("fallback_ordinal"),
     )
 
 
@@ -376,7 +362,7 @@ def display_order(filled: DataFrame, aliases: DataFrame, catalog_aliases: DataFr
         "match_id", "group_order", "title",
         normalize_text(F.col("title")).alias("n_title"), normalize_text(F.col("text")).alias("n_text"),
     )
-    known = small_side(catalog_aliases.select(F.col("alias").alias("known")).distinct())
+    known = catalog_aliases.select(F.col("alias").alias("known")).distinct()
     titled = titled.join(known, titled["n_title"] == known["known"], "left").withColumn(
         "title_is_alias", F.col("known").isNotNull()
     ).drop("known")

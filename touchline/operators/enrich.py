@@ -1,11 +1,10 @@
 """Enrichment of clean events with club and player profiles, and audits of the profile keys.
 
-Profile tables are dimension tables. They are joined with a broadcast hint
-only when a row count proves them small; beyond that bound the join is left
-to Catalyst (sort-merge, with adaptive skew splitting for a hot club). Keys
-are exact: names are neither trimmed nor case-folded, so a key listed n times
-repeats the event n times and an unmatched event is kept once with
-`unknown` attributes.
+Profile tables are dimension tables. Spark broadcasts them as long as their size
+in bytes allows, and sorts and merges beyond that, with adaptive skew splitting
+for a hot club. Keys are exact: names are neither trimmed nor case-folded, so a
+key listed n times repeats the event n times and an unmatched event is kept once
+with `unknown` attributes.
 """
 
 from __future__ import annotations
@@ -16,13 +15,6 @@ from pyspark.sql import functions as F
 from touchline.schemas import PLAYER_PROFILE_COLUMNS, TEAM_PROFILE_COLUMNS
 
 UNKNOWN = "unknown"
-# Largest profile table that is shipped to every task as a broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def small_side(table: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """The table with a broadcast hint when it has at most `row_limit` rows, else unchanged."""
-    return F.broadcast(table) if table.count() <= row_limit else table
 
 
 def conform(table: DataFrame, columns: list[str]) -> DataFrame:
@@ -33,15 +25,10 @@ def conform(table: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def enrich_events(
-    clean: DataFrame,
-    teams: DataFrame,
-    players: DataFrame,
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
+def enrich_events(clean: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
     """Clean events plus `coach, tactical_style, historical_context, position_group, player_profile`."""
-    team_dim = small_side(conform(teams, TEAM_PROFILE_COLUMNS), row_limit)
-    player_dim = small_side(conform(players, PLAYER_PROFILE_COLUMNS), row_limit)
+    team_dim = conform(teams, TEAM_PROFILE_COLUMNS)
+    player_dim = conform(players, PLAYER_PROFILE_COLUMNS)
     joined = clean.join(team_dim, "team", "left").join(player_dim, ["player", "team"], "left")
     filled = {
         c: F.coalesce(F.col(c), F.lit(UNKNOWN))
