@@ -1,14 +1,18 @@
 """Damaged records, made up for these tests: invalid JSON and absurd numbers."""
 
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from touchline.operators import audits
 from touchline.operators.clean import flatten_events, valid_events
 from touchline.operators.metrics import team_metrics
+from touchline.schemas import LINEUP_DDL
 from touchline.sources.feed import decode_records, is_json_object
 from touchline.sources.match_files import syntax_problems
+from touchline.sources.stores import coerce_stored, mark_missing_keys, read_lineups, write_table
 
 BROKEN = [
     '{"id":"1"}]',
@@ -50,3 +54,31 @@ def test_one_absurd_number_leaves_other_groups_right(spark):
     events = valid_events(flatten_events(decode_records(records))).withColumns(no_profile)
     found = {r.team: r.obv_total_net for r in team_metrics(events).collect()}
     assert found == {"A": 1e13, "B": 0.75, "C": 0.0}
+
+
+def test_text_fields_hold_json_strings_only(spark):
+    texts = ['{"id":7,"match_id":"m","team":{"name":5},"minute":3}', '{"id":"a","id":"b","team":{"name":"T"},"type":"Pass","minute":"x"}']
+    rows = decode_records(spark.createDataFrame([(t.encode(),) for t in texts], "value binary")).select("id", "match_id", "team.name", "type.name", "minute")
+    assert sorted(map(tuple, rows.collect()), key=str) == [("b", None, "T", None, None), (None, "m", None, None, 3)]
+
+
+def test_audits_read_whole_events_only(spark):
+    texts = ['{"id":"9","index":5}', '{"id":"9"} more', '{"id":9,"index":3}', '{"id":"","index":9} x', "{"]
+    rows = [("t", 0, i, b"k", t.encode(), datetime(2024, 1, 1)) for i, t in enumerate(texts)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary, timestamp timestamp")
+    replayed = audits.replayed_event_audit(records).first()
+    assert (replayed.records, replayed.events, replayed.repeated_records, replayed.unidentified) == (5, 1, 0, 4)
+    late = audits.out_of_order_audit(records).first()
+    assert (late.records, late.late_records, late.max_index_gap) == (5, 1, 2)
+
+
+def test_stored_lineups_keep_null_and_empty_keys_apart(spark, scratch):
+    keys = [("", "A"), (None, ""), ("007", None), (" ", "B")]
+    rows = spark.createDataFrame([(m, i, t, *[None] * 6) for i, (m, t) in enumerate(keys)], LINEUP_DDL)
+    write_table(mark_missing_keys(rows), f"{scratch}/lineups", ["match_id", "team"])
+    assert {(r.match_id, r.team) for r in read_lineups(spark, f"{scratch}/lineups").collect()} == set(keys)
+
+
+def test_missing_measures_read_as_zero(spark):
+    stored = spark.createDataFrame([("007", None, 2)], "match_id string, avg_event_x double, shots bigint")
+    assert coerce_stored(stored, "match_id string, avg_event_x double, shots bigint").first() == ("007", 0.0, 2)

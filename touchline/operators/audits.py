@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.sources.feed import decode_events, value_text
+
 # Offsets per block in the late-arrival scan; bounds the rows any one window task holds.
 OFFSET_BLOCK = 100_000
 
@@ -15,11 +17,8 @@ def replayed_event_audit(records: DataFrame) -> DataFrame:
     The event id is the value's `id` when it is a non-empty string. Law:
     records = events + repeated_records + unidentified.
     """
-    parsed = records.select(
-        F.col("key").cast("string").alias("key"),
-        F.from_json(F.col("value").cast("string"), "id string")["id"].alias("eid"),
-        "timestamp",
-    ).withColumn("eid", F.when(F.col("eid") != "", F.col("eid")))
+    decoded = decode_events(records, value_text(), ["key", "timestamp"], "id string")
+    parsed = decoded.select(F.col("key").cast("string").alias("key"), F.nullif("id", F.lit("")).alias("eid"), "timestamp")
     return parsed.groupBy("key").agg(
         F.count("*").alias("records"),
         F.count_distinct("eid").alias("events"),
@@ -39,12 +38,12 @@ def out_of_order_audit(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFra
     holds a whole key: a window inside each block of `block` offsets, plus
     the maximum of all earlier blocks (one row per block).
     """
-    parsed = records.select(
+    parsed = decode_events(records, value_text(), ["topic", "partition", "offset", "key"], "index int").select(
         "topic",
         "partition",
         "offset",
         F.col("key").cast("string").alias("key"),
-        F.from_json(F.col("value").cast("string"), "index int")["index"].alias("idx"),
+        F.col("index").alias("idx"),
         (F.col("offset") / F.lit(block)).cast("bigint").alias("block"),
     )
     lane = ["topic", "partition", "key"]

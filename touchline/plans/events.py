@@ -18,10 +18,10 @@ from touchline.operators.feed_gaps import feed_gaps
 from touchline.operators.lineups import lineup_coverage
 from touchline.operators.replays import first_copies
 from touchline.plans.inputs import MatchFeed
-from touchline.schemas import CLEAN_COLUMNS, FLAG_COLUMNS, LINEUP_COLUMNS, LINEUP_DDL, PROFILE_COLUMNS
+from touchline.schemas import CLEAN_COLUMNS, FLAG_COLUMNS, LINEUP_COLUMNS, PROFILE_COLUMNS
 from touchline.session import work_dir
 from touchline.sources.feed import decode_records, is_json_object
-from touchline.sources.stores import restore_keys, write_table
+from touchline.sources.stores import mark_missing_keys, read_lineups, restore_keys, write_table
 
 VALID_COLUMNS = [
     "event_id", "match_id", "event_index", "period", "minute", "second", "event_type",
@@ -57,8 +57,8 @@ def enriched_events(spark: SparkSession, tables_dir: str, output: str | None = N
 def match_lineups(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """One row per starting player of every Starting XI event, stored partitioned by match and team."""
     path = output or work_dir(spark, "lineups")
-    write_table(MatchFeed(spark, tables_dir).lineups, path, ["match_id", "team"])
-    return spark.read.schema(LINEUP_DDL).parquet(path).select(*LINEUP_COLUMNS)
+    write_table(mark_missing_keys(MatchFeed(spark, tables_dir).lineups), path, ["match_id", "team"])
+    return read_lineups(spark, path).select(*LINEUP_COLUMNS)
 
 
 def quarantine_feed_records(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

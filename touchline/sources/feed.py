@@ -14,11 +14,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from touchline.functions.text import is_json_value
 from touchline.schemas import FEED_RECORD_DDL, RAW_EVENT_DDL
 
 UNKNOWN_MATCH_KEY = "unknown_match"
+# Field that marks the end of a parsed value; events have no such field.
+END = "_end_of_value"
 
 # Defaults of the live consumer: a 10-second trigger and 1,000 offsets per trigger.
 DEFAULT_TRIGGER = "10 seconds"
@@ -44,17 +46,54 @@ def decode_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse each record value with the raw event schema and expand it to columns.
 
     `keep` names record columns (such as `partition`, `offset`) to carry along.
-    The struct is expanded by a one-row generator, so filters on event fields
-    stay above the parse: each value is parsed once, in the task that holds
-    it, instead of once per filtered field below an exchange.
+    A value that is not exactly one JSON object gives nulls; of repeated keys the
+    last one counts.
     """
-    event = F.from_json(F.when(is_json_object(value_text()), value_text()), RAW_EVENT_DDL)
-    return records.select(*keep, F.inline(F.array(event)))
+    return decode_events(records, value_text(), keep)
+
+
+def decode_events(rows: DataFrame, text: Column, keep: Sequence[str] = (), schema: str = RAW_EVENT_DDL) -> DataFrame:
+    """The fields of `schema` in a JSON text column, behind the columns named in `keep`.
+
+    The event is expanded by a one-row generator, so filters on event fields
+    stay above the parse: each text is parsed once, in the task that holds
+    it, instead of once per filtered field below an exchange. Text fields are
+    read with their JSON type, so that a number among them is null, not text.
+    """
+    parsed = rows.select(*keep, F.inline(F.transform(F.array(_with_end(text, schema.replace("string", "variant"))), _only_event)))
+    fields = [f for f in parsed.schema.fields if f.name not in (*keep, END)]
+    return parsed.select(*keep, *(_with_text(F.col(f.name), f.dataType).alias(f.name) for f in fields))
+
+
+def _with_end(text: Column, schema: str) -> Column:
+    """The text parsed as the first object of an array whose second one marks the end.
+
+    The parser stops behind the first value. In a text that is more or less than
+    one object the array breaks, or the mark isn't second.
+    """
+    array = F.concat(F.lit("["), text, F.lit(f',{{"{END}":true}}]'))
+    return F.from_json(array, f"array<struct<{schema}, {END} boolean>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def _only_event(parsed: Column) -> Column:
+    return F.when((F.size(parsed) == 2) & F.get(parsed, F.lit(1))[END], F.get(parsed, F.lit(0)))
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is exactly one JSON object, without repeated keys."""
-    return F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")) & is_json_value(text)
+    """True when the text is exactly one JSON object."""
+    parsed = F.transform(F.array(_with_end(text, "id variant")), _only_event)
+    return F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")) & F.get(parsed, F.lit(0)).isNotNull()
+
+
+def _with_text(value: Column, kind: DataType) -> Column:
+    """The value with every variant inside as text, null unless it is a JSON string."""
+    if isinstance(kind, VariantType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    if isinstance(kind, StructType):
+        return F.struct(*(_with_text(value[f.name], f.dataType).alias(f.name) for f in kind.fields))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
+        return F.transform(value, lambda element: _with_text(element, kind.elementType))
+    return value
 
 
 def encode_records(events: DataFrame, match_id: str = "match_id") -> DataFrame:

@@ -38,7 +38,7 @@ from touchline.schemas import (
     TEAM_METRICS_DDL,
 )
 from touchline.sources.feed import DEFAULT_TRIGGER, decode_records
-from touchline.sources.stores import read_stored
+from touchline.sources.stores import mark_missing_keys, read_stored
 
 OUTPUTS = ("enriched_events", "lineups", "team_metrics", "player_metrics", "intensity")
 
@@ -162,7 +162,7 @@ def start_live_consumer(
         return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
 
     queries: dict[str, StreamingQuery] = {}
-    for name, frame in (("enriched_events", enriched), ("lineups", stream_lineups(records))):
+    for name, frame in (("enriched_events", enriched), ("lineups", mark_missing_keys(stream_lineups(records)))):
         if name not in outputs:
             continue
         writer = (

@@ -17,14 +17,13 @@ from touchline.schemas import (
     CLEAN_COLUMNS,
     INTERVAL_DDL,
     LINEUP_COLUMNS,
-    LINEUP_DDL,
     PLAYER_METRICS_DDL,
     PROFILE_COLUMNS,
     TEAM_METRICS_DDL,
 )
 from touchline.session import work_dir
 from touchline.sources.feed import read_event_stream
-from touchline.sources.stores import read_stored, restore_keys
+from touchline.sources.stores import read_lineups, read_stored, restore_keys
 from touchline.streaming import consumer
 
 SNAPSHOT_SCHEMAS = {
@@ -72,7 +71,7 @@ def stream_enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_lineups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lineup rows appended by the live consumer."""
     live, _ = run_live_consumer(spark, tables_dir, ["lineups"])
-    return read_stored(spark, live.paths["lineups"], LINEUP_DDL).select(*LINEUP_COLUMNS)
+    return read_lineups(spark, live.paths["lineups"]).select(*LINEUP_COLUMNS)
 
 
 def _snapshot(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -100,7 +99,7 @@ def live_feed_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     live, _ = run_live_consumer(spark, tables_dir)
     counts = [
         ("stream_enriched_events", spark.read.parquet(live.paths["enriched_events"]).count()),
-        ("stream_lineups", read_stored(spark, live.paths["lineups"], LINEUP_DDL).count()),
+        ("stream_lineups", read_lineups(spark, live.paths["lineups"]).count()),
         ("stream_team_metrics", read_stored(spark, live.paths["team_metrics"], TEAM_METRICS_DDL).count()),
         ("stream_player_metrics", read_stored(spark, live.paths["player_metrics"], PLAYER_METRICS_DDL).count()),
         ("stream_interval_intensity", read_stored(spark, live.paths["intensity"], INTERVAL_DDL).count()),
