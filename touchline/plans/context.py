@@ -170,3 +170,13 @@ def pack_context_budget(spark: SparkSession, tables_dir: str, max_chars: int = C
     """Each match's contexts packed into one numbered block within a character budget."""
     ctx = MatchContext(spark, tables_dir)
     return C.pack_contexts(ctx.prioritized, ctx.facts, ctx.team_order, max_chars)
+
+
+def club_document_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many documents and chunks mention each club that plays; clubs that nothing mentions have 0."""
+    feed = MatchFeed(spark, tables_dir)
+    teams, aliases = feed.valid.select("team").distinct(), feed.table("team_aliases")
+    mentions = C.chunk_team_mentions(chunk_documents(feed.table("context_docs")), aliases)
+    named = C.team_alias_sets(teams, aliases).join(mentions, "alias").select("team", "source", "doc_id").distinct()
+    counts = named.groupBy("team").agg(F.count_distinct("source").alias("documents"), F.count("*").alias("chunks"))
+    return teams.join(counts, "team", "left").fillna(0, ["documents", "chunks"])
