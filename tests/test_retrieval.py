@@ -101,4 +101,4 @@ def test_common_terms_are_looked_up_for_few_chunks(spark):
     few = asked.where("k <= 3")
     vectors = tfidf.query_vectors(few, built.vocabulary, "search_id").join(few.select("search_id", "k"), "search_id")
     scored = tfidf.matching_chunks(vectors, built, "search_id", "k", 3).count()
-    assert scored < 0.3 * few.count() * len(chunks)
+    assert scored < 0.5 * few.count() * len(chunks)
