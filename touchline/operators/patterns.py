@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.numeric import exact_sum
+from touchline.functions.numeric import EXACT_TYPE, exact, exact_sum, round_exact
 
 OFFENSIVE = ("pass", "shot", "carry", "dribble", "foul won")
 DEFENSIVE = ("pressure", "ball recovery", "interception", "clearance", "duel", "foul committed")
+#: Within this many seconds after a pressure, winning the ball counts as its success.
+REGAIN_SECONDS = 5
 
 
 def possessions(events: DataFrame) -> DataFrame:
@@ -54,3 +56,44 @@ def action_balance(events: DataFrame) -> DataFrame:
         F.count_if(kind.isin(*OFFENSIVE)).alias("offensive_events"),
         F.count_if(kind.isin(*DEFENSIVE)).alias("defensive_events"),
     )
+
+
+def xg_chain(events: DataFrame) -> DataFrame:
+    """Each player's possessions and the xG that these produced, with and without those that the player shot or assisted in.
+
+    Only events of the team in possession count. Rows are first summed by
+    player within a possession, so what is gathered for one possession is one
+    entry for each player in it.
+    """
+    own = events.where("possession is not null and possession_team = team")
+    finished = F.max(F.greatest("is_shot", "is_shot_assist", "is_goal_assist")) == 1
+    xg = F.sum(F.coalesce(exact(F.col("shot_xg")), F.lit(0).cast(EXACT_TYPE)))
+    by_player = own.groupBy("match_id", "team", "possession", "player").agg(xg.alias("xg"), finished.alias("finished"))
+    chains = by_player.groupBy("match_id", "team", "possession").agg(
+        F.sum("xg").alias("xg"), F.collect_list(F.when(F.col("player").isNotNull(), F.struct("player", "finished"))).alias("players")
+    )
+    return chains.select("match_id", "team", "xg", F.inline("players")).groupBy("match_id", "team", "player").agg(
+        F.count("*").alias("possessions"),
+        round_exact(F.sum("xg"), 3).alias("xg_chain"),
+        round_exact(F.sum(F.when(F.col("finished"), 0).otherwise(F.col("xg"))), 3).alias("xg_buildup"),
+    )
+
+
+def pressure_regains(events: DataFrame, within: int = REGAIN_SECONDS) -> DataFrame:
+    """Pressures on the team in possession by pitch zone, and how many won the ball within so many seconds.
+
+    For each second of a period and each team, the last event number at which
+    it has the ball is enough to tell whether a later event follows. These
+    numbers are spread over the seconds before them, so pressures find theirs
+    by an equi-join with one row at most.
+    """
+    timed = events.withColumn("clock", F.col("minute") * 60 + F.col("second"))
+    place = ["match_id", "period", "team", "clock"]
+    held = timed.where("possession_team is not null").select("match_id", "period", F.col("possession_team").alias("team"), "clock", "event_index")
+    last = held.groupBy(*place).agg(F.max("event_index").alias("last")).where("clock is not null and period is not null")
+    seconds = F.explode(F.sequence(F.col("clock") - within, F.col("clock")))
+    ahead = last.select("match_id", "period", "team", seconds.alias("clock"), "last").groupBy(*place).agg(F.max("last").alias("last"))
+    pressures = timed.where("is_pressure = 1 and possession_team != team").select(*place, "event_index", F.col("location_zone").alias("zone"))
+    return pressures.join(ahead, place, "left").groupBy("match_id", "team", "zone").agg(
+        F.count("*").alias("pressures"), F.count_if(F.col("last") > F.col("event_index")).alias("regains")
+    )

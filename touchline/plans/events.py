@@ -16,6 +16,7 @@ from touchline.operators.enrich import dimension_key_audit as key_audit
 from touchline.operators.enrich import unknown_members
 from touchline.operators.feed_gaps import feed_gaps
 from touchline.operators.lineups import lineup_coverage
+from touchline.operators.name_links import link_names
 from touchline.operators.replays import first_copies
 from touchline.plans.inputs import MatchFeed
 from touchline.schemas import CLEAN_COLUMNS, FLAG_COLUMNS, LINEUP_COLUMNS, PROFILE_COLUMNS
@@ -124,6 +125,12 @@ def unknown_dimension_members(spark: SparkSession, tables_dir: str) -> DataFrame
     return unknown_members(feed.valid, feed.teams, feed.players)
 
 
+def link_unknown_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest profile names of clubs and players that have no profile under their exact name."""
+    feed = MatchFeed(spark, tables_dir)
+    return link_names(unknown_members(feed.valid, feed.teams, feed.players), feed.teams, feed.players)
+
+
 def lineup_event_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per match and team: starters, starters with events and substitutes who played."""
     feed = MatchFeed(spark, tables_dir)

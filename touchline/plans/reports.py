@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from touchline.operators import context as C
 from touchline.operators import reports as R
 from touchline.operators import summary as S
+from touchline.operators.commentary_check import check_numbers, match_facts
 from touchline.plans.context import MatchContext
-from touchline.plans.inputs import read_table
+from touchline.plans.inputs import MatchFeed, read_table
 from touchline.plans.summary import summaries
 from touchline.session import work_dir
 
@@ -45,6 +46,12 @@ def screen_commentary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _screened(MatchContext(spark, tables_dir)).drop("t")
 
 
+def check_commentary_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every number in the model replies, and whether a metric of the match bears it out."""
+    feed = MatchFeed(spark, tables_dir, reuse=True)
+    return check_numbers(feed.table("model_replies"), match_facts(feed.team_metrics, feed.player_metrics, feed.intensity))
+
+
 def assemble_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each match report with its first accepted commentary, or a note that none was added."""
     ctx = MatchContext(spark, tables_dir)

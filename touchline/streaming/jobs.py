@@ -25,6 +25,7 @@ from touchline.session import work_dir
 from touchline.sources.feed import read_event_stream
 from touchline.sources.stores import read_lineups, read_stored, restore_keys
 from touchline.streaming import consumer
+from touchline.streaming.finished_matches import FINISHED_DDL, start_finished_matches
 
 SNAPSHOT_SCHEMAS = {
     "team_metrics": TEAM_METRICS_DDL,
@@ -125,10 +126,18 @@ def upsert_team_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stream_finished_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each match's feed began and ended, as written while the topic was read."""
+    base = work_dir(spark, "finished")
+    start_finished_matches(_records(spark, tables_dir), f"{base}/matches", f"{base}/checkpoint", available_now=True).awaitTermination()
+    return spark.read.schema(FINISHED_DDL).parquet(f"{base}/matches")
+
+
 __all__ = [
     "CLEAN_COLUMNS",
     "live_feed_service",
     "stream_enriched_events",
+    "stream_finished_matches",
     "stream_interval_intensity",
     "stream_lineups",
     "stream_player_metrics",
