@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from touchline.operators.enrich import enrich_events
 from touchline.operators.clean import flatten_events, valid_events
 from touchline.operators.metrics import team_metrics
-from touchline.schemas import TEAM_METRICS_DDL
+from touchline.schemas import TEAM_KEYS, TEAM_METRICS_DDL
 from touchline.sources.feed import decode_records, read_event_stream
-from touchline.sources.stores import read_stored
+from touchline.sources.stores import read_snapshot, read_upserts
 from touchline.streaming import consumer
 
 
@@ -34,7 +34,7 @@ def test_stream_equals_batch_across_restart(spark, data_dir, scratch):
     run([0])
     live = run([1, 2])  # restart from the checkpoints with more data
     expected = team_metrics(enrich_events(valid_events(flatten_events(decode_records(feed))), teams, players))
-    got = read_stored(spark, live.paths["team_metrics"], TEAM_METRICS_DDL)
+    got = read_snapshot(spark, live.paths["team_metrics"], TEAM_METRICS_DDL)
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
     assert expected.select(*got.columns).exceptAll(got).count() == 0
     appended = spark.read.parquet(live.paths["enriched_events"]).count()
@@ -55,5 +55,5 @@ def test_upsert_keeps_untouched_groups(spark, scratch):
     write(rows([("m1", "A", 1), ("m1", "B", 2), ("m2", "A", 3)]), 0)
     write(rows([("m1", "A", 10)]), 1)
     write(rows([("m1", "A", 10)]), 1)  # a replayed batch changes nothing
-    got = {(r["match_id"], r["team"]): r["total_events"] for r in read_stored(spark, path, TEAM_METRICS_DDL).select(*cols).collect()}
+    got = {(r["match_id"], r["team"]): r["total_events"] for r in read_upserts(spark, path, TEAM_METRICS_DDL, TEAM_KEYS).select(*cols).collect()}
     assert got == {("m1", "A"): 10, ("m1", "B"): 2, ("m2", "A"): 3}

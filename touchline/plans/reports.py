@@ -66,10 +66,10 @@ def report_html(spark: SparkSession, tables_dir: str, generated_at: str | None =
 
 
 def write_reports(reports: DataFrame, path: str) -> None:
-    """Store one Markdown and one HTML file per match, written by the executors."""
+    """Store one Markdown and one HTML file per match, written by the executors. Reports that are there already are an error."""
     by_match = reports.repartition("match_id")
-    by_match.select("match_id", "markdown").write.mode("overwrite").partitionBy("match_id").text(f"{path}/markdown")
-    by_match.select("match_id", "html").write.mode("overwrite").partitionBy("match_id").text(f"{path}/html")
+    by_match.select("match_id", "markdown").write.partitionBy("match_id").text(f"{path}/markdown")
+    by_match.select("match_id", "html").write.partitionBy("match_id").text(f"{path}/html")
 
 
 def generate_match_reports(

@@ -7,11 +7,10 @@ them exactly where it stopped:
 - lineup rows, appended the same way;
 - running team, player and interval metrics (stateful aggregations with no
   watermark: late records always count and state is kept for every match),
-  whose snapshot table is replaced after every micro-batch that has rows.
+  whose snapshot gets a new version after every micro-batch that has rows.
 
-`upsert_team_metrics` is the alternative for long histories: update mode
-emits only the groups a batch changed, and those are merged into the stored
-table by key.
+`start_team_upsert` is the alternative for long histories: update mode emits
+only the groups a batch changed, and readers take the newest row of each.
 """
 
 from __future__ import annotations
@@ -33,13 +32,14 @@ from touchline.schemas import (
     INTERVAL_COLUMNS,
     PLAYER_METRICS_COLUMNS,
     PROFILE_COLUMNS,
-    TEAM_KEYS,
     TEAM_METRICS_COLUMNS,
-    TEAM_METRICS_DDL,
 )
 from touchline.sources.feed import DEFAULT_TRIGGER, decode_records
-from touchline.sources.stores import mark_missing_keys, read_stored
+from touchline.sources.stores import mark_missing_keys
+from touchline.sources.versions import VersionedTables
 
+#: A reader may take as many triggers as this to read a snapshot.
+KEPT_SNAPSHOTS = 10
 OUTPUTS = ("enriched_events", "lineups", "team_metrics", "player_metrics", "intensity")
 
 
@@ -64,49 +64,39 @@ def stream_metrics(enriched: DataFrame) -> dict[str, DataFrame]:
 
 
 def snapshot_writer(path: str):
-    """A `foreachBatch` function that replaces the table at `path` with each non-empty batch."""
+    """A `foreachBatch` function that stores each non-empty batch as the newest version of the table at `path`.
+
+    Of the versions that this run wrote, the latest stay for those who still read them.
+    """
+    folder, name = path.rsplit("/", 1)
+    own: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.write.mode("overwrite").parquet(path)
+        versions = VersionedTables(batch.sparkSession, folder, [name])
+        own.append(versions.next_number())
+        batch.write.parquet(versions.folder(name, own[-1]))
+        if len(own) > KEPT_SNAPSHOTS:
+            versions.delete(name, own.pop(0))
 
     return write
 
 
-def upsert_writer(path: str, keys: list[str] = TEAM_KEYS, schema: str = TEAM_METRICS_DDL):
-    """A `foreachBatch` function that merges each batch's changed groups into the table at `path`.
+def upsert_writer(path: str):
+    """A `foreachBatch` function that appends each batch's changed groups to the table at `path`.
 
-    Rows of the changed groups replace their stored rows; other groups of
-    the same matches are kept. Only the matches a batch touched are
-    rewritten (dynamic partition overwrite), and replaying a batch gives the
-    same table.
+    Nothing stored is read or rewritten: of each group the newest row counts.
+    A replayed batch appends the same rows again and so changes nothing.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        changed = batch.select(*[c for c, _ in _fields(schema)]).checkpoint(eager=True)
-        stored = read_stored(spark, path, schema).withColumn("match_id", F.coalesce("match_id", F.lit("")))
-        touched = changed.select("match_id").distinct()
-        kept = stored.join(touched, "match_id", "left_semi").join(changed.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(changed).checkpoint(eager=True)
-        (
-            merged.repartition("match_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("match_id")
-            .parquet(path)
-        )
+        if not batch.isEmpty():
+            batch.withColumn("written", F.current_timestamp()).write.mode("append").parquet(path)
 
     return write
 
 
-def _fields(ddl: str) -> list[tuple[str, str]]:
-    return [tuple(p.strip().split(" ", 1)) for p in ddl.split(",")]
-
-
 @dataclass
 class LiveConsumer:
     """The running queries of the live consumer and where they write."""

@@ -19,11 +19,12 @@ from touchline.schemas import (
     LINEUP_COLUMNS,
     PLAYER_METRICS_DDL,
     PROFILE_COLUMNS,
+    TEAM_KEYS,
     TEAM_METRICS_DDL,
 )
 from touchline.session import work_dir
 from touchline.sources.feed import read_event_stream
-from touchline.sources.stores import read_lineups, read_stored, restore_keys
+from touchline.sources.stores import read_lineups, read_snapshot, read_upserts, restore_keys
 from touchline.streaming import consumer
 from touchline.streaming.finished_matches import FINISHED_DDL, start_finished_matches
 
@@ -77,7 +78,7 @@ def stream_lineups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _snapshot(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     live, _ = run_live_consumer(spark, tables_dir, [name])
-    return read_stored(spark, live.paths[name], SNAPSHOT_SCHEMAS[name])
+    return read_snapshot(spark, live.paths[name], SNAPSHOT_SCHEMAS[name])
 
 
 def stream_team_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,15 +102,15 @@ def live_feed_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [
         ("stream_enriched_events", spark.read.parquet(live.paths["enriched_events"]).count()),
         ("stream_lineups", read_lineups(spark, live.paths["lineups"]).count()),
-        ("stream_team_metrics", read_stored(spark, live.paths["team_metrics"], TEAM_METRICS_DDL).count()),
-        ("stream_player_metrics", read_stored(spark, live.paths["player_metrics"], PLAYER_METRICS_DDL).count()),
-        ("stream_interval_intensity", read_stored(spark, live.paths["intensity"], INTERVAL_DDL).count()),
+        ("stream_team_metrics", read_snapshot(spark, live.paths["team_metrics"], TEAM_METRICS_DDL).count()),
+        ("stream_player_metrics", read_snapshot(spark, live.paths["player_metrics"], PLAYER_METRICS_DDL).count()),
+        ("stream_interval_intensity", read_snapshot(spark, live.paths["intensity"], INTERVAL_DDL).count()),
     ]
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 
 def upsert_team_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Team metrics kept current by merging the changed groups of every micro-batch."""
+    """Team metrics kept current from the changed groups of every micro-batch."""
     base = work_dir(spark, "upsert")
     query = consumer.start_team_upsert(
         _records(spark, tables_dir),
@@ -120,10 +121,7 @@ def upsert_team_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         available_now=True,
     )
     query.awaitTermination()
-    stored = read_stored(spark, f"{base}/team_metrics", TEAM_METRICS_DDL)
-    return stored.withColumn("match_id", F.coalesce("match_id", F.lit(""))).select(
-        *[c.strip().split(" ")[0] for c in TEAM_METRICS_DDL.split(",")]
-    )
+    return read_upserts(spark, f"{base}/team_metrics", TEAM_METRICS_DDL, TEAM_KEYS)
 
 
 def stream_finished_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
