@@ -1,6 +1,7 @@
 """Near duplicates, vector search, web archives and page text against plain versions on small made-up rows."""
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -103,3 +104,22 @@ def test_names_count_only_beside_and_inside_the_article(spark):
     )
     texts = [" ".join(f"word{i * k}" for k in range(60)) for i in range(1, 8)]
     assert page_texts(spark, [page.format(i, t) for i, t in enumerate(texts)]) == [f"Title {i}\n\n{t}" for i, t in enumerate(texts)]
+
+
+def test_an_article_keeps_its_own_header(spark):
+    long_notice = "We keep data about your visit. " * 10
+    page = (
+        "<html><body><header><h1>Site</h1></header><div class=info><p>" + long_notice + "</p></div><article class=post><header class='entry-header'>"
+        "<h1 class='page-header'>Title {0}</h1><nav>Next</nav></header><a title=don't>Text</a> {0}<div class='share header'>Post {0}</div></article></body></html>"
+    )
+    texts = [" ".join(f"word{i * k}" for k in range(1, 90)) for i in range(1, 9)]
+    pages = [page.format(i).replace("Text", text) for i, text in enumerate(texts)]
+    assert page_texts(spark, pages) == [f"Title {i}\n\n{text} {i}" for i, text in enumerate(texts)]
+    assert page_texts(spark, pages[:1])[0].endswith(f"Title 0\n\n{texts[0]} 0")
+
+
+def test_broken_markup_is_read_once():
+    start = time.monotonic()
+    for part in ("<a ", "<!", "<a x=\"", "<a x='\" ", "<a = = ", "<script ", "</", "< a"):
+        html_extraction.main_text("<p>kept</p>" + part * 300_000, frozenset(), None)
+    assert time.monotonic() - start < 20

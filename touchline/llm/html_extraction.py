@@ -9,8 +9,9 @@ host's text lie inside one another. The innermost is the slot of the article,
 unless an article or main element is among them.
 
 All text in that slot stays, also if it repeats on other pages, but for
-furniture inside: menus, headers, footers, sidebars, notices, adverts, forms and
-comments. Beside the slot, furniture, template text and the other slots go.
+furniture inside: menus, footers, sidebars, notices, adverts, forms and
+comments. An article's own header and headings belong to it, unless their text
+is part of the template. Beside the slot, furniture, template text and the other slots go.
 Elements that contain the slot are never furniture, whatever their names.
 
 Occurrence vectors are never held: a commutative hash over (page, count)
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 from html import unescape
 
 import pyarrow as pa
@@ -37,12 +39,13 @@ MIN_PAGES = 5
 TEMPLATE_SHARE = 0.5
 #: Of a host's text outside of menus and the like, what the article's slot holds at least.
 ARTICLE_SHARE = 0.5
-#: Longer text blocks are never part of a template.
+#: Longer text blocks are compared by digest, and are only template text on pages whose article is known.
 TEXT_TOKEN_CHARS = 200
 
-#: Comments, scripts and the like with their contents, and single tags.
+#: Comments, scripts and the like with their contents, and single tags. Quotes only count behind an equals sign, and what is
+#: never closed goes on to the end of the page, as in browsers; so each character is read once.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][\w:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)(?:>|\Z)",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -53,6 +56,7 @@ LEAF = frozenset("p li dt dd tr td th option".split())
 #: Elements that can hold an article.
 CONTAINERS = frozenset("html body main article section div table tbody tr td center".split())
 CHROME_TAGS = frozenset("nav header footer aside form button dialog menu".split())
+HEADER_NAMES = re.compile(r"(?i)(?<![^\s_-])(header|masthead)(?![^\s_-])")
 CHROME_NAMES = re.compile(
     r"(?i)(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|masthead|menu|modal|nav|navbar|navigation"
     r"|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)($|[\s_-])"
@@ -118,8 +122,19 @@ def is_furniture(element: tuple[str, str]) -> bool:
     return tag in CHROME_TAGS or tag == "head" or bool(names and CHROME_NAMES.search(names))
 
 
+def is_own_header(element: tuple[str, str]) -> bool:
+    """Whether an element inside an article is its header, by tag or name, and not furniture of another kind."""
+    tag, names = element
+    return (tag == "header" or tag not in CHROME_TAGS) and not CHROME_NAMES.search(HEADER_NAMES.sub("", names))
+
+
+def text_token(text: str) -> str:
+    """The token of a text block, of bounded length."""
+    return "#" + (text if len(text) <= TEXT_TOKEN_CHARS else sha256(text.encode("utf-8", "surrogatepass")).hexdigest())
+
+
 def page_tokens(html: str) -> dict[str, list[int]]:
-    """How often each tag and short text block occurs on a page, how much text the tag's elements hold, and how deep they lie.
+    """How often each tag and text block occurs on a page, how much text the tag's elements hold, and how deep they lie.
 
     The empty token stands for the page.
     """
@@ -128,8 +143,7 @@ def page_tokens(html: str) -> dict[str, list[int]]:
         if kind == "start":
             found.setdefault(tag_token((tag, names)), [0, 0, 0])[0] += 1
     for path, text in blocks(html):
-        if len(text) <= TEXT_TOKEN_CHARS:
-            found.setdefault("#" + text, [0, 0, 0])[0] += 1
+        found.setdefault(text_token(text), [0, 0, 0])[0] += 1
         if not any(tag in CHROME_TAGS or tag == "head" for tag, _ in path):
             found[""][1] += len(text)
             for token, depth in {tag_token(element): depth for depth, element in enumerate(path)}.items():
@@ -187,9 +201,12 @@ def main_text(html: str, template: frozenset[str], article: str | None) -> str:
     for path, text in found:
         shared = next((i for i, (a, b) in enumerate(zip(path, slot, strict=False)) if a != b), min(len(path), len(slot)))
         beside = path[shared:]
-        if any(map(is_furniture, beside)):
+        repeated = text_token(text) in template and (len(slot) > 0 or len(text) <= TEXT_TOKEN_CHARS)
+        article_at = next((i for i, (tag, _) in enumerate(beside) if tag == "article"), len(beside))
+        inside = 0 if shared == len(slot) > 0 and slot[-1][0] != "body" else article_at + 1
+        if any(is_furniture(e) and (i < inside or repeated or not is_own_header(e)) for i, e in enumerate(beside)):
             continue
-        if shared == len(slot) > 0 or not ("#" + text in template or any(e[0] in CONTAINERS and tag_token(e) in template for e in beside if slot)):
+        if shared == len(slot) > 0 or not (repeated or any(e[0] in CONTAINERS and tag_token(e) in template for e in beside if slot)):
             out.append(text)
     return "\n\n".join(out)
 
