@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql.types import StructType
 
 from touchline.operators import commentary_check, name_links, patterns, strength
+from touchline.session import checkpoint_root
 from touchline.sources.field_profile import field_profile
 from touchline.streaming.finished_matches import FINISHED_DDL, start_finished_matches
 
@@ -57,6 +58,16 @@ def test_regains_equal_a_search_of_all_later_events(spark):
     assert rows(patterns.pressure_regains(spark.createDataFrame(events, ddl))) == {(*key, *counts) for key, counts in expected.items()}
 
 
+def test_seconds_with_the_ball_are_never_sent_whole_to_every_task(spark):
+    checkpoint_root(spark)
+    ddl = "match_id string, team string, possession_team string, period int, minute int, second int, event_index int, location_zone string, is_pressure int"
+    # Stored events look small to Spark, whatever number of seconds they span.
+    stored = spark.createDataFrame([("m", "A", "B", 1, 0, 3, 1, "x", 1), ("m", "A", "A", 1, 0, 5, 2, "x", 0)], ddl).checkpoint()
+    found = patterns.pressure_regains(stored)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert rows(found) == {("m", "A", "x", 1, 1)}
+
+
 def test_ratings_minimise_the_penalised_errors(spark):
     matches = [("1", "A", 2.0, "B", 0.5), ("2", "B", 1.0, "C", 1.5), ("3", "A", 0.25, "C", 0.0), ("4", "A", 3.0, "B", 1.0)]
     events = [(m, t, x) for m, a, xa, b, xb in matches for t, x in ((a, xa), (a, None), (b, xb))]

@@ -85,7 +85,8 @@ def pressure_regains(events: DataFrame, within: int = REGAIN_SECONDS) -> DataFra
     For each second of a period and each team, the last event number at which
     it has the ball is enough to tell whether a later event follows. These
     numbers are spread over the seconds before them, so pressures find theirs
-    by an equi-join with one row at most.
+    by an equi-join with one row at most. There are more such seconds than
+    events, too many to send them whole to every task, so it is a merge join.
     """
     timed = events.withColumn("clock", F.col("minute") * 60 + F.col("second"))
     place = ["match_id", "period", "team", "clock"]
@@ -94,6 +95,6 @@ def pressure_regains(events: DataFrame, within: int = REGAIN_SECONDS) -> DataFra
     seconds = F.explode(F.sequence(F.col("clock") - within, F.col("clock")))
     ahead = last.select("match_id", "period", "team", seconds.alias("clock"), "last").groupBy(*place).agg(F.max("last").alias("last"))
     pressures = timed.where("is_pressure = 1 and possession_team != team").select(*place, "event_index", F.col("location_zone").alias("zone"))
-    return pressures.join(ahead, place, "left").groupBy("match_id", "team", "zone").agg(
+    return pressures.join(ahead.hint("merge"), place, "left").groupBy("match_id", "team", "zone").agg(
         F.count("*").alias("pressures"), F.count_if(F.col("last") > F.col("event_index")).alias("regains")
     )
