@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 
 from touchline.operators import tfidf
+from touchline.session import checkpoint_root
 
 CHUNKS = [
     ("docs/a.md", "a_1", "A", "El pressing alto genera recuperaciones y xG en el último tercio."),
@@ -102,3 +103,22 @@ def test_common_terms_are_looked_up_for_few_chunks(spark):
     vectors = tfidf.query_vectors(few, built.vocabulary, "search_id").join(few.select("search_id", "k"), "search_id")
     scored = tfidf.matching_chunks(vectors, built, "search_id", "k", 3).count()
     assert scored < 0.5 * few.count() * len(chunks)
+
+
+def joins(frame):
+    return re.findall(r"\w+Join\b", frame._jdf.queryExecution().executedPlan().toString())
+
+
+def test_term_counts_are_never_sent_whole_to_every_task(spark):
+    checkpoint_root(spark)
+    chunks = spark.createDataFrame(CHUNKS, "source string, doc_id string, title string, text string")
+    # Stored chunks look small to Spark, whatever number of terms they hold.
+    postings = tfidf.build_index(chunks.checkpoint()).postings
+    assert "SortMergeJoin" in joins(postings) and "BroadcastHashJoin" not in joins(postings)
+
+
+def test_titles_are_never_sent_whole_to_every_task(spark, index):
+    checkpoint_root(spark)
+    searches = spark.createDataFrame(SEARCHES, "query_id int, query string, k int")
+    found = tfidf.retrieve(searches, tfidf.checkpointed(index))
+    assert joins(found)[0] == "SortMergeJoin"

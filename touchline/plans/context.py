@@ -11,7 +11,7 @@ from touchline.operators import context as C
 from touchline.operators import summary as S
 from touchline.operators import tfidf
 from touchline.operators.documents import chunk_documents
-from touchline.plans.inputs import MatchFeed
+from touchline.plans.inputs import MatchFeed, spread
 from touchline.plans.summary import team_order
 
 
@@ -43,7 +43,7 @@ class MatchContext:
 
     @cached_property
     def chunks(self) -> DataFrame:
-        return chunk_documents(self.table("context_docs")).checkpoint(eager=True)
+        return chunk_documents(spread(self.table("context_docs"))).checkpoint(eager=True)
 
     @cached_property
     def facts(self) -> DataFrame:
