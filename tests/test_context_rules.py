@@ -3,7 +3,7 @@
 import random
 
 from touchline.functions.text import contains_phrase
-from touchline.operators.context import fill_snippets
+from touchline.operators.context import best_snippet_per_title, fill_snippets
 from touchline.operators.phrases import phrase_hits, substring_hits
 from pyspark.sql import functions as F
 
@@ -27,6 +27,14 @@ def test_joins_by_short_runs_equal_cross_joins(spark):
         assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_snippets_are_never_sent_whole_to_every_task(spark):
+    hits = spark.createDataFrame([("m", 1, "s", "a", "Guía"), ("m", 2, "s", "b", "guía")], "match_id string, position int, source string, doc_id string, title string")
+    snippets = spark.createDataFrame([("s", "a", "short"), ("s", "b", "longer text"), ("s", "c", "of no match")], "source string, doc_id string, snippet string")
+    best = best_snippet_per_title(hits, snippets.coalesce(1))
+    assert "BroadcastHashJoin" not in best._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in best.collect()] == [("m", 1, "Guía", "longer text")]
+
+
 def test_missing_snippets_come_from_the_catalog(spark):
     contexts = [("m", 1, "Guía xG", "own text"), ("m", 2, "Guía: xG", " "), ("m", 3, "La guía xG larga", None), ("m", 4, "guí", None), ("m", 5, "Other", ""), ("m", 6, "!", None)]
     fallbacks = [(1, "", "never"), (2, "guía xg larga y más", "longer"), (3, "guía", "shorter"), (4, "guía xg", "exact")]

@@ -294,13 +294,16 @@ def clean_snippet(text: Column) -> Column:
 
 
 def best_snippet_per_title(prioritized: DataFrame, snippets: DataFrame) -> DataFrame:
-    """Per match, one row per normalized display title with the longest clean snippet of the group."""
+    """Per match, one row per normalized display title with the longest clean snippet of the group.
+
+    There is a snippet for every chunk of the corpus, so they are never sent whole to every task.
+    """
 
     def filled(c: str) -> Column:
         v = strip_whitespace(F.coalesce(F.col(c), F.lit("")))
         return F.when(v != "", v)
 
-    rows = prioritized.join(snippets, CHUNK_KEY, "left").withColumn(
+    rows = prioritized.join(snippets.hint("merge"), CHUNK_KEY, "left").withColumn(
         "display", F.coalesce(filled("title"), filled("source"), filled("doc_id"), F.lit("documento"))
     )
     key = F.when(normalize_text(F.col("display")) != "", normalize_text(F.col("display"))).otherwise(F.lower("display"))
