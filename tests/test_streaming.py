@@ -10,7 +10,7 @@ from touchline.operators.metrics import team_metrics
 from touchline.schemas import TEAM_KEYS, TEAM_METRICS_DDL
 from touchline.sources.feed import decode_records, read_event_stream
 from touchline.sources.stores import read_snapshot, read_upserts
-from touchline.streaming import consumer
+from touchline.streaming import consumer, jobs
 
 
 def test_stream_equals_batch_across_restart(spark, data_dir, scratch):
@@ -57,3 +57,14 @@ def test_upsert_keeps_untouched_groups(spark, scratch):
     write(rows([("m1", "A", 10)]), 1)  # a replayed batch changes nothing
     got = {(r["match_id"], r["team"]): r["total_events"] for r in read_upserts(spark, path, TEAM_METRICS_DDL, TEAM_KEYS).select(*cols).collect()}
     assert got == {("m1", "A"): 10, ("m1", "B"): 2, ("m2", "A"): 3}
+
+
+def test_export_of_several_files_is_read_like_one_file(spark, data_dir, scratch):
+    one = f"{data_dir}/sf0.001"
+    for name in ("feed_records", "team_profiles", "player_profiles"):
+        spark.read.parquet(f"{one}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    expected = {r.output: r.rows for r in jobs.live_feed_service(spark, one).collect()}
+    assert min(expected.values()) > 0
+    assert {r.output: r.rows for r in jobs.live_feed_service(spark, scratch).collect()} == expected
+    sessions = jobs.stream_finished_matches(spark, one)
+    assert sorted(jobs.stream_finished_matches(spark, scratch).collect()) == sorted(sessions.collect())

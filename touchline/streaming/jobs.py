@@ -1,8 +1,8 @@
 """Runs of the live consumer over an exported topic folder, returning what each output stored.
 
-The export (`feed_records.parquet`) is read as a file stream with the same
-columns a Kafka source gives, every output drains what is available and
-stops, and the stored tables are read back.
+The export (`feed_records.parquet`, one file or a folder of files) is read as a
+file stream with the same columns a Kafka source gives, every output drains what
+is available and stops, and the stored tables are read back.
 """
 
 from __future__ import annotations
@@ -36,9 +36,11 @@ SNAPSHOT_SCHEMAS = {
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_event_stream(
-        spark, tables_dir, fmt="parquet", max_per_trigger=1, options={"pathGlobFilter": "feed_records.parquet"}
-    )
+    """The exported topic as one micro-batch, since its files need not be in order of publish time.
+
+    A stream takes a single file only from a pattern, which a folder matches as well.
+    """
+    return read_event_stream(spark, f"{tables_dir.rstrip('/')}/{{feed_records.parquet}}", fmt="parquet", max_per_trigger=None)
 
 
 def run_live_consumer(
