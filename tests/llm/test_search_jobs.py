@@ -85,6 +85,12 @@ def test_page_text_leaves_out_furniture(spark):
     assert found[90] == found[91] == ""
 
 
+def test_tokens_of_a_page_are_much_smaller_than_its_text():
+    texts = [f"Sentence {i} " + "of some words " * 13 for i in range(50)]
+    found = html_extraction.page_tokens("".join(f"<p>{text}</p>" for text in texts))
+    assert len(found) == 52 and sum(map(len, found)) < 0.1 * sum(map(len, texts))
+
+
 def page_texts(spark, pages):
     rows = [(i, f"http://h/{i}", html) for i, html in enumerate(pages)]
     return [r.text for r in html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
